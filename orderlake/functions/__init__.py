@@ -13,8 +13,7 @@ from orderlake.functions.parsing import (
     key_format,
     size_mb,
     utf8_bytes,
-    nulls_last_key,
-    least_row,
+    first_per_key,
     greatest_row,
     avg_as_double,
 )
@@ -30,8 +29,7 @@ __all__ = [
     "key_format",
     "size_mb",
     "utf8_bytes",
-    "nulls_last_key",
-    "least_row",
+    "first_per_key",
     "greatest_row",
     "avg_as_double",
 ]

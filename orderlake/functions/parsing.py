@@ -102,31 +102,18 @@ def utf8_bytes(c: str | Column) -> Column:
     return F.octet_length(_c(c))
 
 
-def nulls_last_key(cols: Sequence[str | Column], descending: Sequence[bool] | None = None) -> list[Column]:
-    """Struct fields that order rows by ``cols`` ascending, nulls last.
+def first_per_key(df, keys: Sequence[str], order_cols: Sequence[str]):
+    """One row per key: the least by ``order_cols`` ascending, nulls last.
 
-    Each column contributes a null flag (false sorts first) and its value, so
-    ``min`` over a struct of these fields picks the least row with nulls last.
+    A ``row_number() == 1`` filter, which Spark plans as a window group limit
+    on both sides of the shuffle: each task keeps only its best row per key
+    before the exchange, so a key repeated in a third of all rows still sends
+    one row per task, not its whole group.
     """
-    fields: list[Column] = []
-    for i, c in enumerate(cols):
-        col = _c(c)
-        fields.append(col.isNull().alias(f"_n{i}"))
-        fields.append(col.alias(f"_v{i}"))
-    return fields
+    from pyspark.sql import Window
 
-
-def least_row(order_cols: Sequence[str], payload: Sequence[str]) -> Column:
-    """Aggregate: the payload of the least row by ``order_cols`` ascending,
-    nulls last, as a struct with fields named like the payload columns.
-
-    ``min`` over a struct is an ordinary aggregate, so Spark combines it
-    map-side before the shuffle and a hot key never gathers its rows in one
-    task.
-    """
-    key = nulls_last_key(order_cols)
-    best = F.min(F.struct(*key, *[F.col(p).alias(p) for p in payload]))
-    return F.struct(*[best[p].alias(p) for p in payload])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def greatest_row(order_cols: Sequence[str | Column], payload: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import as_double, as_quantity, least_row, strict_date
+from orderlake.functions import as_double, as_quantity, first_per_key, strict_date
 from orderlake.schema import RAW_COLUMNS
 
 # Columns of the processed batch, in output order.
@@ -57,13 +57,12 @@ def dedupe_orders(df: DataFrame, key: str = "order_id", order_by: Sequence[str]
 
     By default lines are ordered by ``source_file`` and then by the raw
     columns in header order, each as text ascending with nulls last, so the
-    survivor is the same under any partitioning. The choice is a ``min``
-    aggregate over a struct, combined map-side before the shuffle, so an id
-    repeated many times costs one row per partition, not one task.
+    survivor is the same under any partitioning. Each task keeps its best
+    line per id before the shuffle, so an id repeated many times costs one
+    row per task, not one task.
     """
     order = list(order_by) if order_by is not None else ["source_file"] + [c for c in RAW_COLUMNS if c in df.columns]
-    payload = df.columns
-    return df.groupBy(key).agg(least_row(order, payload).alias("_row")).select("_row.*")
+    return first_per_key(df, [key], order)
 
 
 def parse_order_dates(df: DataFrame, column: str = "order_date", target: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import least_row
+from orderlake.functions import first_per_key
 from orderlake.schema import FACT_COLUMNS
 
 
@@ -30,4 +30,4 @@ def dedupe_loaded_fact(fact: DataFrame, key: str = "order_id") -> DataFrame:
     last."""
     cols = [c for c in FACT_COLUMNS if c in fact.columns]
     order = ["processed_timestamp"] + [c for c in cols if c not in (key, "processed_timestamp")]
-    return fact.groupBy(key).agg(least_row(order, cols).alias("_row")).select("_row.*")
+    return first_per_key(fact.select(*cols), [key], order)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -46,6 +47,9 @@ def cluster_customers(rfm: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
             KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=max_iter),
         ]
     )
+    # Training passes over the features several times; keep the one row per
+    # customer in memory (spilling to disk) rather than re-aggregating it.
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(feats)
     assigned = model.transform(feats)
     # One row per cluster: a bounded side table (k rows).
