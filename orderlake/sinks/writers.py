@@ -10,6 +10,7 @@ earlier output instead of adding to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -76,15 +77,24 @@ def write_bucketed(
     buckets: int,
     by: str = "customer_id",
     sort_by: str = "order_date",
+    spread: int = 8,
 ) -> None:
     """Store ``df`` as a catalog table bucketed by ``by`` and sorted by
     ``sort_by`` within each bucket, at ``path``.
 
     Aggregations and joins on the bucket column then read co-located data and
     plan no exchange; the sort gives Parquet min/max statistics on dates.
+
+    Rows are shuffled on their bucket number and a salt in ``0 .. spread-1``
+    (a hash of the whole row, so task retries are deterministic): each bucket
+    is written by up to ``spread`` tasks as up to ``spread`` files, so a
+    customer holding a large share of the rows does not make one task write
+    its whole bucket.
     """
+    bucket = F.pmod(F.hash(F.col(by)), F.lit(buckets))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     (
-        df.repartition(buckets, by)
+        df.repartition(buckets * spread, bucket * spread + salt)
         .write.mode("overwrite")
         .bucketBy(buckets, by)
         .sortBy(sort_by)
