@@ -59,3 +59,22 @@ def test_bucketed_fact_aggregates_without_exchange(spark, sf001, scratch_dir):
     p = plan(A.customer_analytics(table))
     assert "Exchange" not in p
     assert table.count() == fact.count()
+
+
+def test_fact_table_ddl_views_and_append(spark, sf001, scratch_dir):
+    from tests.support import spark_rows
+
+    fact = read_table(spark, sf001, "order_fact")
+    table = fact_plans.create_sales_fact(spark, "sales_fact_ddl_test", f"{scratch_dir}/sales_fact", buckets=4)
+    assert table.columns == [f.name for f in fact.schema.fields] and table.count() == 0
+    fact_plans.append_sales_fact(fact, "sales_fact_ddl_test")
+    fact_plans.append_sales_fact(fact.limit(5), "sales_fact_ddl_test")
+    assert spark.table("sales_fact_ddl_test").count() == fact.count() + 5
+    fact.createOrReplaceTempView("fact_for_views")
+    fact_plans.create_views(spark, "fact_for_views", "v_monthly", "v_customers")
+    got = sorted(spark_rows(spark.sql("SELECT * FROM v_monthly")), key=str)
+    want = sorted(spark_rows(A.monthly_category_revenue(fact)), key=str)
+    assert got == want
+    got = sorted(spark_rows(spark.sql("SELECT * FROM v_customers")), key=str)
+    want = sorted(spark_rows(A.customer_analytics(fact)), key=str)
+    assert got == want
