@@ -98,7 +98,13 @@ def to_fact_rows(conformed: DataFrame) -> DataFrame:
 def enforce_primary_key(batch: DataFrame, existing: DataFrame, key: str = "order_id") -> DataFrame:
     """Batch rows whose key occurs nowhere in the existing table.
 
-    Ids stored more than once still block. The existing side contributes only
-    its key column, so the scan reads one column of the table.
+    Ids stored more than once still block. The stored keys that the batch
+    also holds are found first with a semi-join whose build side is the
+    batch's keys: a batch below the broadcast threshold is broadcast and the
+    table's key column (the only column read) streams past it without a
+    shuffle; a larger batch falls back to a shuffled join. The batch is then
+    anti-joined with that small set of matches.
     """
-    return batch.join(existing.select(key), key, "left_anti")
+    keys = batch.select(key)
+    matched = existing.select(key).join(keys, key, "left_semi")
+    return batch.join(matched, key, "left_anti")
