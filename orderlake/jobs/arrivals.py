@@ -314,3 +314,42 @@ SELECT event_id, input_file, validation_status, total_rows, """
     + CAPACITY_EXPR.format(s="file_size_mb", r="total_rows")
     + " AS capacity_units FROM r"
 )
+
+
+def duplicate_notifications(spark: SparkSession, tables: str) -> DataFrame:
+    """Notifications delivered more than once."""
+    return columns(
+        arr.duplicate_notifications(_arrivals(spark, tables)),
+        ["bucket", "object_key", "size_bytes", "event_time", "received_at", "event_name", "copies", "first_event_id", "last_event_id"],
+    )
+
+
+DUPLICATE_NOTIFICATIONS_SQL = """
+SELECT bucket, object_key, size_bytes, event_time, received_at, event_name, CAST(count(*) AS BIGINT) AS copies,
+       min(event_id) AS first_event_id, max(event_id) AS last_event_id
+FROM file_arrivals GROUP BY bucket, object_key, size_bytes, event_time, received_at, event_name
+HAVING count(*) > 1
+"""
+
+
+def file_to_run_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Seconds from each admitted file's first write to its first run."""
+    return arr.file_to_run_latency(_arrivals(spark, tables), read_table(spark, tables, "job_runs"))
+
+
+FILE_TO_RUN_LATENCY_SQL = (
+    "WITH "
+    + ADMITTED_ARRIVALS_CTE
+    + """,
+files AS (SELECT decoded_key AS object_key, min(event_time) AS first_written FROM admitted GROUP BY 1),
+runs AS (
+  SELECT regexp_replace(input_file, '^s3://[^/]*/', '') AS object_key, min(started_on) AS first_run_started,
+         count(*) AS runs
+  FROM job_runs GROUP BY 1
+)
+SELECT f.object_key, f.first_written, r.first_run_started,
+       CAST(epoch(r.first_run_started) - epoch(f.first_written) AS BIGINT) AS latency_seconds,
+       CAST(coalesce(r.runs, 0) AS BIGINT) AS runs
+FROM files f LEFT JOIN runs r ON f.object_key = r.object_key
+"""
+)

@@ -138,3 +138,21 @@ WHERE order_id NOT IN (SELECT order_id FROM order_fact WHERE order_id IS NOT NUL
 """
 )
 
+
+
+def reject_rate_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Surviving and rejected lines per source file of one batch."""
+    judged = ops.constraint_rejects(_processed(spark, tables))
+    return columns(ops.reject_rate_by_file(judged), ["source_file", "survivors", "rejected", "reject_share"])
+
+
+REJECT_RATE_BY_FILE_SQL = (
+    "WITH "
+    + CHECKED_CTE
+    + """
+SELECT source_file, CAST(count(*) AS BIGINT) AS survivors,
+       CAST(count(*) FILTER (WHERE len(violations) > 0) AS BIGINT) AS rejected,
+       count(*) FILTER (WHERE len(violations) > 0) / count(*) AS reject_share
+FROM judged GROUP BY source_file
+"""
+)

@@ -109,3 +109,37 @@ def ingest_volume_by_day(arrivals: DataFrame, late_after_seconds: int = 3600) ->
         F.coalesce(F.sum(F.when(admitted, F.col("size_bytes"))), F.lit(0)).cast("bigint").alias("admitted_bytes"),
         F.count_if(late).alias("late"),
     )
+
+
+def duplicate_notifications(arrivals: DataFrame) -> DataFrame:
+    """Notifications delivered more than once: groups equal in every column
+    but ``event_id``, with the number of copies and their first and last
+    event ids."""
+    cols = [c for c in arrivals.columns if c != "event_id"]
+    agg = arrivals.groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("event_id").alias("first_event_id"),
+        F.max("event_id").alias("last_event_id"),
+    )
+    return agg.filter(F.col("copies") > 1)
+
+
+def file_to_run_latency(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per admitted file: when it was first written, when its first run
+    started, the seconds between, and how many runs it had (null and 0 when
+    it never ran)."""
+    files = with_decoded_key(admitted_files(arrivals)).groupBy(F.col("decoded_key").alias("object_key")).agg(
+        F.min("event_time").alias("first_written")
+    )
+    per_file = runs.groupBy(F.regexp_replace("input_file", r"^s3://[^/]*/", "").alias("object_key")).agg(
+        F.min("started_on").alias("first_run_started"), F.count(F.lit(1)).alias("runs")
+    )
+    out = files.join(per_file, "object_key", "left")
+    latency = F.unix_timestamp("first_run_started") - F.unix_timestamp("first_written")
+    return out.select(
+        "object_key",
+        "first_written",
+        "first_run_started",
+        latency.alias("latency_seconds"),
+        F.coalesce(F.col("runs"), F.lit(0)).cast("bigint").alias("runs"),
+    )

@@ -108,3 +108,12 @@ def enforce_primary_key(batch: DataFrame, existing: DataFrame, key: str = "order
     keys = batch.select(key)
     matched = existing.select(key).join(keys, key, "left_semi")
     return batch.join(matched, key, "left_anti")
+
+
+def reject_rate_by_file(judged: DataFrame, by: str = "source_file") -> DataFrame:
+    """Per source file of a judged batch: surviving lines, rejected lines and
+    the rejected share."""
+    agg = judged.groupBy(by).agg(
+        F.count(F.lit(1)).alias("survivors"), F.count_if(~F.col("accepted")).alias("rejected")
+    )
+    return agg.withColumn("reject_share", F.col("rejected") / F.col("survivors"))
