@@ -7,10 +7,12 @@ the file. Those rows are replaced by the new version's lines, cleaned and
 checked exactly as a batch load would (first load wins against the rest of
 the table).
 
-The table must be partitioned by ``year`` and ``month``. Only the partitions
-that lose or gain rows are rewritten, through dynamic partition overwrite,
-and their new contents are staged first, because Spark cannot overwrite a
-table while reading it. The removed rows are kept under the run's folder.
+The fact table is a catalog table partitioned by ``year`` and ``month``.
+Only the partitions that lose or gain rows are rewritten: their new
+contents go to new folders under the run's work folder, and each touched
+partition is then pointed at its new folder (or added, or dropped when it
+ends up empty). These are catalog metadata changes; no file is deleted, and
+the removed rows are kept under the run's folder as well.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from orderlake.operators import arrivals as arr
 from orderlake.operators import cleaning, constraints
 from orderlake.operators.routing import run_label as make_run_label
-from orderlake.schema import FACT_COLUMNS
-from orderlake.sinks.writers import overwrite_parquet
+from orderlake.schema import FACT_COLUMNS, FACT_SCHEMA
+from orderlake.sinks.writers import new_attempt, write_parquet
 
 PARTITION_COLUMNS = ["year", "month"]
 
@@ -35,11 +37,24 @@ def changed_files(arrivals: DataFrame) -> DataFrame:
     return adm.filter(F.col("overwritten")).select(F.col("object_key").alias("source_file")).distinct()
 
 
+def _parse_spec(text: str) -> tuple:
+    """``year=2024/month=3`` as ``(2024, 3)``; the default partition is null."""
+    values = dict(part.split("=", 1) for part in text.split("/"))
+    return tuple(None if values[c] == "__HIVE_DEFAULT_PARTITION__" else int(values[c]) for c in PARTITION_COLUMNS)
+
+
+def _spec(year, month) -> str:
+    def lit(v):
+        return "NULL" if v is None else str(int(v))
+
+    return f"year={lit(year)}, month={lit(month)}"
+
+
 def reprocess_changed_files(
     spark: SparkSession,
     arrivals: DataFrame,
     raw: DataFrame,
-    fact_path: str,
+    table: str,
     work_root: str,
     at: _dt.datetime | None = None,
     batch_id: str | int = 0,
@@ -50,36 +65,49 @@ def reprocess_changed_files(
     taken out and ``added`` for each row put in (with its ``source_file``).
     """
     at = at or _dt.datetime.now(_dt.timezone.utc)
-    work = f"{work_root.rstrip('/')}/reprocess/run={make_run_label(at, batch_id)}"
+    work = f"{work_root.rstrip('/')}/reprocess/run={make_run_label(at, batch_id)}/attempt={new_attempt()}"
 
     lines = raw.join(changed_files(arrivals), "source_file", "left_semi")
     ids = lines.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
-    fact = spark.read.parquet(fact_path)
+    fact = spark.table(table)
 
-    removed = fact.join(ids, "order_id", "left_semi")
-    overwrite_parquet(removed, f"{work}/removed")
+    write_parquet(fact.join(ids, "order_id", "left_semi"), f"{work}/removed")
     removed = spark.read.parquet(f"{work}/removed")
 
     judged = constraints.constraint_rejects(cleaning.transform_sales(lines, at))
     accepted = judged.filter(F.col("accepted")).select(*FACT_COLUMNS, "source_file")
     kept = fact.join(ids, "order_id", "left_anti")
-    added = accepted.join(kept.select("order_id"), "order_id", "left_anti")
-    overwrite_parquet(added, f"{work}/added")
+    write_parquet(accepted.join(kept.select("order_id"), "order_id", "left_anti"), f"{work}/added")
     added = spark.read.parquet(f"{work}/added")
 
+    out_removed = removed.select(
+        F.lit("removed").alias("change"), *FACT_COLUMNS, F.lit(None).cast("string").alias("source_file")
+    )
+    out_added = added.select(F.lit("added").alias("change"), *FACT_COLUMNS, "source_file")
+    changes = out_removed.unionByName(out_added)
+
+    # The touched months: a short list, one catalog change each.
     touched = removed.select(*PARTITION_COLUMNS).union(added.select(*PARTITION_COLUMNS)).distinct()
+    months = sorted((tuple(r) for r in touched.collect()), key=lambda t: tuple(-1 if v is None else v for v in t))
+    if not months:
+        return changes
     rewritten = kept.join(touched, PARTITION_COLUMNS, "left_semi").select(*FACT_COLUMNS).unionByName(
         added.select(*FACT_COLUMNS)
     )
-    overwrite_parquet(rewritten, f"{work}/partitions")
-    staged = spark.read.parquet(f"{work}/partitions")
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(fact_path)
-    )
-
-    out_removed = removed.select(F.lit("removed").alias("change"), *FACT_COLUMNS, F.lit(None).cast("string").alias("source_file"))
-    out_added = added.select(F.lit("added").alias("change"), *FACT_COLUMNS, "source_file")
-    return out_removed.unionByName(out_added)
+    parts = f"{work}/partitions"
+    rewritten.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(parts)
+
+    existing = {_parse_spec(r[0]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    stored = spark.read.schema(FACT_SCHEMA).parquet(parts)
+    filled = {tuple(r) for r in stored.select(*PARTITION_COLUMNS).distinct().collect()}
+    for year, month in months:
+        spec = _spec(year, month)
+        folder = f"{parts}/year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}/month={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
+        if (year, month) not in filled:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+        elif (year, month) in existing:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {table}")
+    return changes

@@ -1,14 +1,17 @@
 """Writers: processed snapshots, the fact table, reports, the run ledger,
 bucketed tables and external warehouse tables over JDBC.
 
-Every writer takes its target location from the caller. Writers that might
-be replayed (a retried job, a re-run micro-batch) write to a location keyed
-by run label or batch id with ``overwrite``, so a replay replaces its own
-earlier output instead of adding to it.
+Every writer takes its target location from the caller and never deletes
+anything: run outputs go to new folders (keyed by run label or batch id and
+by attempt, so a retried job or a re-run micro-batch writes beside its
+earlier attempt instead of over it), and writes refuse a folder that already
+exists. Tables change only by appending or through catalog metadata.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,14 +37,20 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     return spark.createDataFrame([], schema)
 
 
-def write_snapshot(processed: DataFrame, root: str, run_label: str) -> str:
-    """Write the processed batch as Parquet at ``<root>/processed_<label>``.
+def new_attempt() -> str:
+    """A fresh attempt id, to keep a retried write beside the earlier one."""
+    return uuid.uuid4().hex[:12]
+
+
+def write_snapshot(processed: DataFrame, root: str, run_label: str, attempt: str) -> str:
+    """Write the processed batch as Parquet at
+    ``<root>/processed_<label>/attempt=<id>``.
 
     The label carries the run time and batch id, so concurrent runs never
-    share a folder and a replay overwrites only its own snapshot.
+    share a folder; a retry writes a new attempt folder.
     """
-    path = f"{root.rstrip('/')}/processed_{run_label}"
-    processed.write.mode("overwrite").parquet(path)
+    path = f"{root.rstrip('/')}/processed_{run_label}/attempt={attempt}"
+    processed.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -50,14 +59,14 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace a Parquet folder's contents (never the folder being read)."""
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write rows to a new Parquet folder; an existing folder is an error."""
+    df.write.mode("errorifexists").parquet(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as JSON Lines documents, one per row."""
-    df.write.mode(mode).json(path)
+def write_json(df: DataFrame, path: str) -> None:
+    """Write rows as JSON Lines documents, one per row, to a new folder."""
+    df.write.mode("errorifexists").json(path)
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
@@ -79,7 +88,7 @@ def write_bucketed(
     sort_by: str = "order_date",
     spread: int = 8,
 ) -> None:
-    """Store ``df`` as a catalog table bucketed by ``by`` and sorted by
+    """Store ``df`` as a new catalog table bucketed by ``by`` and sorted by
     ``sort_by`` within each bucket, at ``path``.
 
     Aggregations and joins on the bucket column then read co-located data and
@@ -95,7 +104,7 @@ def write_bucketed(
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     (
         df.repartition(buckets * spread, bucket * spread + salt)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .bucketBy(buckets, by)
         .sortBy(sort_by)
         .option("path", path)

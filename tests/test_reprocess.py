@@ -24,6 +24,8 @@ def test_reprocess_replaces_changed_files(spark, sf001, scratch_dir):
     fact_path = f"{scratch_dir}/fact"
     before = read_table(spark, sf001, "order_fact")
     before.write.partitionBy("year", "month").parquet(fact_path)
+    spark.sql(f"CREATE TABLE fact_reprocess_test USING parquet LOCATION '{fact_path}'")
+    spark.sql("ALTER TABLE fact_reprocess_test RECOVER PARTITIONS")
     arrivals = read_table(spark, sf001, "file_arrivals")
     raw = read_table(spark, sf001, "raw_sales_rows")
     # Made up for the test: the first loaded file is written again a day later.
@@ -42,10 +44,10 @@ def test_reprocess_replaces_changed_files(spark, sf001, scratch_dir):
         arrivals = arrivals.unionByName(again.withColumn("event_time", F.col("event_time") - F.expr("INTERVAL 2 DAYS")))
     arrivals = arrivals.unionByName(again)
 
-    changes = reprocess.reprocess_changed_files(spark, arrivals, raw, fact_path, f"{scratch_dir}/work", at=AT)
+    changes = reprocess.reprocess_changed_files(spark, arrivals, raw, "fact_reprocess_test", f"{scratch_dir}/work", at=AT)
     removed = changes.filter(F.col("change") == "removed")
     added = changes.filter(F.col("change") == "added")
-    after = spark.read.parquet(fact_path)
+    after = spark.table("fact_reprocess_test")
 
     changed = reprocess.changed_files(arrivals)
     lines = raw.join(changed, "source_file", "left_semi")
@@ -64,3 +66,11 @@ def test_reprocess_replaces_changed_files(spark, sf001, scratch_dir):
     touched = {(r["year"], r["month"]) for r in changes.select("year", "month").distinct().collect()}
     untouched = before.filter(~F.struct("year", "month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in touched]))
     assert untouched.count() > 0
+    # The files of untouched months are the original ones.
+    import os
+
+    months = {(r["year"], r["month"]) for r in untouched.select("year", "month").distinct().collect()}
+    y, m = sorted(months)[0]
+    assert os.listdir(os.path.join(fact_path, f"year={y}", f"month={m}"))
+    locs = {r[0] for r in spark.sql("SHOW PARTITIONS fact_reprocess_test").collect()}
+    assert f"year={y}/month={m}" in locs
