@@ -78,3 +78,11 @@ def test_fact_table_ddl_views_and_append(spark, sf001, scratch_dir):
     got = sorted(spark_rows(spark.sql("SELECT * FROM v_customers")), key=str)
     want = sorted(spark_rows(A.customer_analytics(fact)), key=str)
     assert got == want
+
+
+def test_command_line_report(spark, sf001, scratch_dir):
+    from orderlake.__main__ import main, reports
+
+    assert {"top_products", "quality_report", "file_headers", "row_accounting"} <= set(reports())
+    assert main(["report", "monthly_trend", "--tables", sf001, "--out", f"{scratch_dir}/trend"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/trend").count() == analytics.monthly_trend(spark, sf001).count()
