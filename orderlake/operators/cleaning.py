@@ -155,14 +155,19 @@ def cross_file_duplicates(raw: DataFrame) -> DataFrame:
     a replay.
     """
     rows = raw.filter(F.col("order_id").isNotNull())
-    agg = rows.groupBy("order_id").agg(
+    # Ids in two or more files have a least file unlike their greatest; that
+    # min/max aggregate is combined map-side, and only the candidates' lines
+    # go through the distinct counts.
+    spread = rows.groupBy("order_id").agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
+    candidates = spread.filter(F.col("_lo") != F.col("_hi")).select("order_id")
+    lines = rows.join(candidates, "order_id", "left_semi")
+    return lines.groupBy("order_id").agg(
         F.count_distinct("source_file").alias("files"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(F.struct(*[F.col(c) for c in RAW_COLUMNS])).alias("variants"),
         F.min("source_file").alias("first_file"),
         F.max("source_file").alias("last_file"),
     )
-    return agg.filter(F.col("files") >= 2)
 
 
 # Patterns that precede the file's yyyyMMdd date in an object's name.

@@ -14,14 +14,18 @@ def fact_key_audit(fact: DataFrame, key: str = "order_id") -> DataFrame:
     repeats versus conflicting copies), distinct loads and the first and last
     load times."""
     cols = [c for c in FACT_COLUMNS if c in fact.columns]
-    agg = fact.groupBy(key).agg(
+    # Repeated ids first, by a count combined map-side; only their rows go
+    # through the distinct counts, instead of every row of the table.
+    repeated = fact.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    rows = fact.join(repeated.select(key), key, "left_semi")
+    agg = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("variants"),
         F.count_distinct("processed_timestamp").alias("loads"),
         F.min("processed_timestamp").alias("first_loaded"),
         F.max("processed_timestamp").alias("last_loaded"),
     )
-    return agg.filter(F.col("copies") > 1)
+    return agg
 
 
 def dedupe_loaded_fact(fact: DataFrame, key: str = "order_id") -> DataFrame:
