@@ -65,11 +65,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from orderlake.plans import etl
-    from orderlake.sources.tables import read_table
+    from orderlake.sources.tables import read_raw_lines
 
     staged = etl.run_batch_load(
         spark,
-        read_table(spark, args.tables, "raw_sales_rows"),
+        read_raw_lines(spark, args.tables),
         args.fact,
         args.work,
         at=_dt.datetime.now(_dt.timezone.utc),

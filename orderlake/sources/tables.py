@@ -17,3 +17,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Parquet scan.
     """
     return spark.read.parquet(table_path(root, name))
+
+
+def read_raw_lines(spark: SparkSession, root: str, name: str = "raw_sales_rows") -> DataFrame:
+    """Raw order lines with the all-string raw schema, columns bound by name
+    (a missing column reads as null, extra columns are ignored)."""
+    from orderlake.schema import RAW_SCHEMA
+
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(root, name))
