@@ -20,6 +20,30 @@ DEFAULT_CONF = {
 }
 
 
+# Target sizes for input splits and shuffle partitions: large enough to keep
+# per-task overhead small, small enough that a task's sort and aggregation
+# buffers fit in executor memory without heavy spilling.
+SPLIT_BYTES = 256 * 1024 * 1024
+SHUFFLE_PARTITION_BYTES = 200 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings sized for one job's input on a cluster of ``total_cores``.
+
+    The initial shuffle partition count covers the input at about 200 MB per
+    partition (at least two waves of tasks); adaptive execution then merges
+    small partitions and splits skewed ones at run time.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "orderlake", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the engine's defaults applied."""
     builder = SparkSession.builder.appName(app_name)

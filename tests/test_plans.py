@@ -86,3 +86,11 @@ def test_command_line_report(spark, sf001, scratch_dir):
     assert {"top_products", "quality_report", "file_headers", "row_accounting"} <= set(reports())
     assert main(["report", "monthly_trend", "--tables", sf001, "--out", f"{scratch_dir}/trend"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/trend").count() == analytics.monthly_trend(spark, sf001).count()
+
+
+def test_scale_conf_sizes_partitions():
+    from orderlake.session import scale_conf
+
+    conf = scale_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 524288
+    assert int(scale_conf(10 * 1024**2, 8)["spark.sql.shuffle.partitions"]) == 16
