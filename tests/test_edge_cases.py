@@ -226,3 +226,16 @@ def test_failing_batch_mode(spark, scratch_dir):
     raw = raw_rows(spark, [{"order_id": "F1", "quantity": "0"}])
     with pytest.raises(etl.BatchRejected):
         etl.run_batch_load(spark, raw, f"{scratch_dir}/fact", f"{scratch_dir}/work", at=AT, fail_on_reject=True)
+
+
+def test_gate_quarantines_unprofilable_files(spark, scratch_dir):
+    from orderlake.plans import gated
+
+    raw = raw_rows(spark, [{"order_id": f"G{i}", "source_file": "raw/good.csv"} for i in range(3)]
+                   + [{"order_id": None, "source_file": "raw/nokey.csv"}])
+    notes = spark.createDataFrame([(1, "b", "raw/good.csv", 10, AT, AT, "ObjectCreated:Put"), (2, "b", "raw/nokey.csv", 10, AT, AT, "ObjectCreated:Put")],
+                                  "event_id long, bucket string, object_key string, size_bytes long, event_time timestamp, received_at timestamp, event_name string")
+    bad = spark.createDataFrame([("raw/nokey.csv", "missing column: order_id")], "file string, error string")
+    out = {r["source_file"]: r for r in gated.gated_load(spark, notes, raw, f"{scratch_dir}/fact", f"{scratch_dir}/work", at=AT, unprofilable=bad).collect()}
+    assert (out["raw/good.csv"]["validation_status"], out["raw/good.csv"]["loaded_rows"]) == ("PASSED", 3)
+    assert (out["raw/nokey.csv"]["validation_status"], out["raw/nokey.csv"]["job_name"], out["raw/nokey.csv"]["quarantined_rows"]) == ("ERROR", "sales-quality-check", 1)
