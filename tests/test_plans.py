@@ -94,3 +94,11 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024**4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 524288
     assert int(scale_conf(10 * 1024**2, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_command_line_load(spark, sf0001, scratch_dir, capsys):
+    from orderlake.__main__ import main
+
+    assert main(["load", "--tables", sf0001, "--fact", f"{scratch_dir}/fact", "--work", f"{scratch_dir}/work"]) == 0
+    loaded = int(capsys.readouterr().out.strip().splitlines()[-1])
+    assert loaded == spark.read.parquet(f"{scratch_dir}/fact").count() > 0
