@@ -102,3 +102,17 @@ def test_command_line_load(spark, sf0001, scratch_dir, capsys):
     assert main(["load", "--tables", sf0001, "--fact", f"{scratch_dir}/fact", "--work", f"{scratch_dir}/work"]) == 0
     loaded = int(capsys.readouterr().out.strip().splitlines()[-1])
     assert loaded == spark.read.parquet(f"{scratch_dir}/fact").count() > 0
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, sf001, scratch_dir):
+    from tests.support import spark_rows
+
+    fact = read_table(spark, sf001, "order_fact")
+    path = f"{scratch_dir}/many"
+    fact.repartition(40).write.parquet(path)
+    spark.sql(f"CREATE TABLE fact_compact_test USING parquet LOCATION '{path}'")
+    before = spark_rows(spark.table("fact_compact_test"))
+    out = fact_plans.compact_fact(spark, "fact_compact_test", f"{scratch_dir}/compacted")
+    assert len(out.inputFiles()) < 40
+    key = lambda r: tuple("" if v is None else str(v) for v in r)
+    assert sorted(spark_rows(out), key=key) == sorted(before, key=key)
