@@ -239,3 +239,19 @@ def test_gate_quarantines_unprofilable_files(spark, scratch_dir):
     out = {r["source_file"]: r for r in gated.gated_load(spark, notes, raw, f"{scratch_dir}/fact", f"{scratch_dir}/work", at=AT, unprofilable=bad).collect()}
     assert (out["raw/good.csv"]["validation_status"], out["raw/good.csv"]["loaded_rows"]) == ("PASSED", 3)
     assert (out["raw/nokey.csv"]["validation_status"], out["raw/nokey.csv"]["job_name"], out["raw/nokey.csv"]["quarantined_rows"]) == ("ERROR", "sales-quality-check", 1)
+
+
+def test_key_decoding_round_trips_quote_plus(spark):
+    import random
+    from urllib.parse import quote_plus
+
+    # Made-up object keys for the test, with spaces, pluses, percents and
+    # non-ASCII letters.
+    rnd = random.Random(3)
+    parts = ["raw/", "2024/", "sales ", "export", "+", "%", "ñ", "é", "_", "0", ".csv", "-", "&", "="]
+    keys = ["".join(rnd.choice(parts) for _ in range(rnd.randint(2, 9))) for _ in range(300)]
+    df = spark.createDataFrame([(k, quote_plus(k, safe="/")) for k in keys], "key string, encoded string")
+    from orderlake.functions import decode_key
+
+    got = df.select("key", decode_key("encoded").alias("decoded")).collect()
+    assert all(r["key"] == r["decoded"] for r in got)
