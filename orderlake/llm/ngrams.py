@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from orderlake.llm.shingles import ORDER, Shingler, mixed
 from orderlake.llm.staging import stored
 from orderlake.sources.tables import read_table
 
-SPARE_PARTS = 3
+ORDERS, MISSED = 4, 1e-7
 CHUNK_SETS, CHUNK_NGRAMS = 1_000, 300_000
 QUERY_SLICE = 256
 
@@ -69,32 +70,27 @@ def prefix_tree_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return linked
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which any two sets of at least ``percent`` similarity share one.
+class Bands:
+    """Marks of which any two sets of at least ``percent`` similarity share one.
 
-    Sets of like size may differ in ``most`` n-grams. Dealt by hash into more
-    parts than that, some parts of both are equal, and their hashes are the
-    signatures. Where one n-gram is all that may differ, the signatures are
-    those of the set and of the set without each of its n-grams. A part without
-    n-grams has none; with at least ``SPARE_PARTS`` parts to spare, a link is
-    missed only if all of these are empty, which for the smallest sets happens
-    once in thousands of links and for texts of 50 words practically never.
+    A mark stands for the smallest n-grams in four random orders, all of which
+    two sets of similarity ``s`` share with probability ``s ** 4``. There are so
+    many marks that a pair at the limit shares none once in ten million times,
+    and a closer pair still more rarely. Their number doesn't depend on the
+    length of the text.
     """
-    found, low, level = [], 1, 0
-    while low * percent <= len(grams) * 100:
-        high = low + max(1, low // 2)  # sizes from low to high - 1 for the larger set
-        most = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        if len(grams) < high and most:
-            salt = mixed(np.uint64(level) + ORDER[:1])
-            if most == 1:
-                found.append(mixed(grams.sum(dtype=np.uint64) - np.append(grams, np.uint64(0)) + salt))
-            else:
-                part = (grams % np.uint64(most + 1 + SPARE_PARTS)).astype(np.int64)
-                sums = np.zeros(most + 1 + SPARE_PARTS, np.uint64)
-                np.add.at(sums, part, mixed(grams))
-                found.append(mixed(sums[sums != 0] + salt))
-        low, level = high, level + 1
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+    def __init__(self, percent: int):
+        self.count = math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** ORDERS)))
+        drawn = np.random.default_rng(4).integers(0, 2**32, (2, ORDERS * self.count, 1), np.uint32)
+        self.shift, self.factor = drawn[0], drawn[1] | np.uint32(1)
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        if not len(grams):
+            return grams
+        least = (((grams >> np.uint64(32)).astype(np.uint32) ^ self.shift) * self.factor).min(1)
+        bands = least.reshape(self.count, ORDERS).astype(np.uint64) * ORDER[:ORDERS]
+        return mixed(bands.sum(1, dtype=np.uint64) + np.arange(self.count, dtype=np.uint64))
 
 
 def _dealt(members: DataFrame, by: str) -> DataFrame:
@@ -111,20 +107,21 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: st
     links). Texts that are null or have no words link with nothing; neither do
     rows without an id. Repeated ids are one document with several texts.
 
-    Equal sets are joined once. Signatures bring together sets that may be
-    similar; a group of such sets is joined by walking its prefix tree. Groups
-    too large for a task are cut into chunks. Sets that their chunk leaves
-    outside the group's largest component are then joined with every chunk, so
-    a large group of copies costs little more than its size.
+    Equal sets are joined once. Sets that share a mark may be similar; each goes
+    to the group of the first set with that mark, and a group is joined by
+    walking its prefix tree. Groups too large for a task are cut into chunks.
+    Sets that their chunk leaves outside the group's largest component are then
+    joined with every chunk, so a large group of copies costs little more than
+    its size.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingle = Shingler(words)
+        shingle, bands = Shingler(words), Bands(percent)
         for rows in batches:
             sets = [shingle(t) for t in rows["text"]]
             one, two = ([int(mixed(s ^ ORDER[i]).sum(dtype=np.uint64).view(np.int64)) for s in sets] for i in (1, 2))
-            marks = [signatures(s, percent).view(np.int64) for s in sets]
+            marks = [bands(s).view(np.int64) for s in sets]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "size": [len(s) for s in sets], "one": one, "two": two, "marks": marks})
 
     fields = "doc_id long, size long, one long, two long, marks array<long>"
@@ -136,13 +133,14 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: st
     marks = described.where("doc_id IS NOT NULL").select("one", F.explode("marks").alias("mark"))
     repeated = marks.groupBy("mark").agg(F.min("one").alias("first"), F.max("one").alias("last"))
     repeated = stored(repeated.where("first <> last").select("mark", "first"))
-    candidates = connected_components(marks.join(repeated, "mark").selectExpr("one AS a", "first AS b"))
-    members = stored(classes.join(candidates.toDF("one", "group"), "one"))
+    candidates = marks.join(repeated, "mark").selectExpr("one", "first AS group").distinct()
+    members = stored(classes.join(candidates, "one"))
     members = stored(members.join(_dealt(members, "group"), "group"))
 
     def with_sets(chosen: DataFrame) -> DataFrame:
         """``chosen`` members with their n-grams, taken anew from the texts."""
-        texts = docs.join(chosen.withColumnRenamed("class", "doc_id"), "doc_id").select("doc_id", "text", "size", "one", "cell")
+        cells = chosen.groupBy(F.col("class").alias("doc_id"), "one").agg(F.flatten(F.collect_list("cell")).alias("cell"))
+        texts = docs.join(cells, "doc_id").select("doc_id", "text", "one", "cell")
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             shingle = Shingler(words)
