@@ -25,7 +25,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     """Keep the document with the smallest id of each group of similar texts."""
     groups = ngrams.similar_texts(docs)
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -140,7 +140,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: st
     def with_sets(chosen: DataFrame) -> DataFrame:
         """``chosen`` members with their n-grams, taken anew from the texts."""
         cells = chosen.groupBy(F.col("class").alias("doc_id"), "one").agg(F.flatten(F.collect_list("cell")).alias("cell"))
-        texts = docs.join(cells, "doc_id").select("doc_id", "text", "one", "cell")
+        texts = docs.join(cells.hint("merge"), "doc_id").select("doc_id", "text", "one", "cell")
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             shingle = Shingler(words)

@@ -74,7 +74,7 @@ def remove_repeated_spans(
 
     same = F.col(f"d.{key}").eqNullSafe(F.col("r.key")) & (F.xxhash64(F.col(f"d.{text}")) == F.col("r.text_hash"))
     none = F.array().cast("array<int>")
-    joined = docs.alias("d").join(removed.alias("r"), same, "left").select("d.*", F.coalesce("r.removed", none).alias("removed"))
+    joined = docs.alias("d").join(removed.alias("r").hint("merge"), same, "left").select("d.*", F.coalesce("r.removed", none).alias("removed"))
     kept = F.filter(found, lambda s, i: ~F.array_contains("removed", i))
     cut = F.when(F.size("removed") > 0, F.array_join(kept, "")).otherwise(F.col(text))
     columns = [cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]

@@ -160,12 +160,15 @@ def replace_entities(docs: DataFrame, key: str, doc_id: str = "doc_id", text: st
     new = stored(new.groupBy("id", "text_hash").agg(F.array_sort(F.collect_list("new"))["new"].alias("new")))
 
     same = F.col(f"d.{doc_id}").eqNullSafe(F.col("n.id")) & (F.xxhash64(F.col(f"d.{text}")) == F.col("n.text_hash"))
-    joined = docs.alias("d").join(new.alias("n"), same, "left").select("d.*", F.col("n.new").alias("replaced"))
+    # Only texts with such values are shuffled.
+    holds = F.coalesce(F.col(text).rlike(HINT) & F.col(text).rlike(ENTITY), F.lit(False))
+    joined = docs.where(holds).alias("d").join(new.alias("n"), same, "left").select("d.*", F.col("n.new").alias("replaced"))
     between = F.split(text, ENTITY, -1)
     woven = F.array_join(F.zip_with(between, "replaced", lambda b, n: F.concat(b, F.coalesce(n, F.lit("")))), "")
     cut = F.when(F.col("replaced").isNotNull(), woven).otherwise(F.col(text))
     columns = [cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("replaced"), F.lit(0)).alias("replaced"))
+    changed = joined.select(*columns, F.coalesce(F.size("replaced"), F.lit(0)).alias("replaced"))
+    return changed.union(docs.where(~holds).select("*", F.lit(0)))
 
 
 def documents_without_personal_data(spark: SparkSession, tables: str, key: str = "orderlake") -> DataFrame:
