@@ -1,11 +1,11 @@
 """Reprocessing of files overwritten after their first load.
 
 An object written again under the same key replaces the earlier version.
-The fact table keeps no file lineage, so the earlier version's contribution
-is taken to be the stored rows whose order id occurs in the new version of
-the file. Those rows are replaced by the new version's lines, cleaned and
-checked exactly as a batch load would (first load wins against the rest of
-the table).
+The fact table doesn't say which file an order came from, so the caller passes
+the order ids and source files of the earlier loads. Only orders that an
+overwritten file contributed are taken out. The new version's lines are cleaned
+and checked exactly as a batch load would, and those whose order id another
+file has loaded are left out (the first load wins).
 
 The fact table is a catalog table partitioned by ``year`` and ``month``.
 Only the partitions that lose or gain rows are rewritten: their new
@@ -54,6 +54,7 @@ def reprocess_changed_files(
     spark: SparkSession,
     arrivals: DataFrame,
     raw: DataFrame,
+    loaded: DataFrame,
     table: str,
     work_root: str,
     at: _dt.datetime | None = None,
@@ -61,14 +62,18 @@ def reprocess_changed_files(
 ) -> DataFrame:
     """Replace the stored rows of overwritten files with their new lines.
 
+    ``loaded`` holds the ``order_id`` and ``source_file`` of the lines that
+    earlier loads stored. An order that it doesn't name stays as it is.
+
     Returns the change set: ``change`` is ``removed`` for each stored row
     taken out and ``added`` for each row put in (with its ``source_file``).
     """
     at = at or _dt.datetime.now(_dt.timezone.utc)
     work = f"{work_root.rstrip('/')}/reprocess/run={make_run_label(at, batch_id)}/attempt={new_attempt()}"
 
-    lines = raw.join(changed_files(arrivals), "source_file", "left_semi")
-    ids = lines.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
+    changed = changed_files(arrivals)
+    lines = raw.join(changed, "source_file", "left_semi")
+    ids = loaded.join(changed, "source_file", "left_semi").select("order_id").distinct()
     fact = spark.table(table)
 
     write_parquet(fact.join(ids, "order_id", "left_semi"), f"{work}/removed")
@@ -91,9 +96,10 @@ def reprocess_changed_files(
     months = sorted((tuple(r) for r in touched.collect()), key=lambda t: tuple(-1 if v is None else v for v in t))
     if not months:
         return changes
-    rewritten = kept.join(touched, PARTITION_COLUMNS, "left_semi").select(*FACT_COLUMNS).unionByName(
-        added.select(*FACT_COLUMNS)
-    )
+    # Orders without a date share a partition, so nulls must match here.
+    same_month = F.col("k.year").eqNullSafe(F.col("t.year")) & F.col("k.month").eqNullSafe(F.col("t.month"))
+    staying = kept.alias("k").join(touched.alias("t"), same_month, "left_semi")
+    rewritten = staying.select(*FACT_COLUMNS).unionByName(added.select(*FACT_COLUMNS))
     parts = f"{work}/partitions"
     rewritten.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(parts)
 
