@@ -43,10 +43,11 @@ def remove_repeated_spans(
     docs = docs.drop("sentences", "removed")
     text_hash = F.xxhash64(text)
     found = F.filter(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0)), lambda s: s != "")
+    bare = lambda s: F.btrim(s, F.lit(" \t\n\r\f\v"))
     hashed = docs.select(
         F.col(key).alias("key"),
         text_hash.alias("text_hash"),
-        F.transform(found, lambda s: F.struct(F.xxhash64(F.trim(s)).alias("h"), F.length(F.trim(s)).alias("n"))).alias("s"),
+        F.transform(found, lambda s: F.struct(F.xxhash64(bare(s)).alias("h"), F.length(bare(s)).alias("n"))).alias("s"),
     ).where(F.size("s") >= run)
     members = [F.expr(f"s[at + {i}]") for i in range(run)]
     hashes = [m["h"] for m in members]
