@@ -14,6 +14,7 @@ from orderlake.functions.parsing import (
     size_mb,
     utf8_bytes,
     first_per_key,
+    rows_with_keys,
     greatest_row,
     avg_as_double,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "size_mb",
     "utf8_bytes",
     "first_per_key",
+    "rows_with_keys",
     "greatest_row",
     "avg_as_double",
 ]

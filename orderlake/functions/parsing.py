@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.schema import ACCEPTED_SUFFIXES, NULL_TOKENS, RAW_PREFIX
@@ -135,3 +135,14 @@ def avg_as_double(c: str | Column) -> Column:
     """
     col = _c(c)
     return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is among the one-column frame ``keys``; nulls match nothing.
+
+    The null-safe comparison keeps a later grouping by ``column`` from reusing
+    the join's partitioning. That grouping then combines rows before its own
+    shuffle, and Spark can split a hot key's rows over several tasks.
+    """
+    wanted = keys.toDF("_key").where("_key IS NOT NULL")
+    return rows.join(wanted, F.col(column).eqNullSafe(F.col("_key")), "left_semi")

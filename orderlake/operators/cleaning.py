@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import as_double, as_quantity, first_per_key, strict_date
+from orderlake.functions import as_double, as_quantity, first_per_key, rows_with_keys, strict_date
 from orderlake.schema import RAW_COLUMNS
 
 # Columns of the processed batch, in output order.
@@ -160,7 +160,7 @@ def cross_file_duplicates(raw: DataFrame) -> DataFrame:
     # go through the distinct counts.
     spread = rows.groupBy("order_id").agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
     candidates = spread.filter(F.col("_lo") != F.col("_hi")).select("order_id")
-    lines = rows.join(candidates, "order_id", "left_semi")
+    lines = rows_with_keys(rows, candidates, "order_id")
     return lines.groupBy("order_id").agg(
         F.count_distinct("source_file").alias("files"),
         F.count(F.lit(1)).alias("lines"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import as_decimal, utf8_bytes
+from orderlake.functions import as_decimal, rows_with_keys, utf8_bytes
 from orderlake.schema import FACT_COLUMNS, REQUIRED_COLUMNS, TEXT_WIDTHS
 
 # Decimal columns of the fact table: (column, precision, scale).
@@ -103,10 +103,10 @@ def enforce_primary_key(batch: DataFrame, existing: DataFrame, key: str = "order
     batch's keys: a batch below the broadcast threshold is broadcast and the
     table's key column (the only column read) streams past it without a
     shuffle; a larger batch falls back to a shuffled join. The batch is then
-    anti-joined with that small set of matches.
+    anti-joined with that small set of matches, each id once, so an id stored
+    many times sends one row per task.
     """
-    keys = batch.select(key)
-    matched = existing.select(key).join(keys, key, "left_semi")
+    matched = rows_with_keys(existing.select(key), batch.select(key), key).distinct()
     return batch.join(matched, key, "left_anti")
 
 

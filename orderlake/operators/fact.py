@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import first_per_key
+from orderlake.functions import first_per_key, rows_with_keys
 from orderlake.schema import FACT_COLUMNS
 
 
@@ -17,7 +17,7 @@ def fact_key_audit(fact: DataFrame, key: str = "order_id") -> DataFrame:
     # Repeated ids first, by a count combined map-side; only their rows go
     # through the distinct counts, instead of every row of the table.
     repeated = fact.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
-    rows = fact.join(repeated.select(key), key, "left_semi")
+    rows = rows_with_keys(fact, repeated.select(key), key)
     agg = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("variants"),
