@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.staging import shared_folder, stored
+from orderlake.sinks.staging import shared_folder, stored
 from orderlake.sources.tables import read_table
 
 DATA, INDEX = "archive/data.warc", "indexes/index.txt"
