@@ -15,10 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the long columns ``a`` and ``b``; the result has ``node``
     and ``component``, for the nodes that occur in a link to another node.
 
-    Each pass points every node at whichever of itself and its neighbours
-    comes first in an order drawn anew for the pass, and contracts the links
-    accordingly. A constant share of the nodes goes per pass on average, on
-    long chains too, and a star of any size nearly always goes in two.
+    Each pass points every node at whichever node at most two links away comes
+    first in an order drawn anew for the pass, and contracts the links
+    accordingly. A star of any size goes in one pass, and of a long chain about
+    a third of the nodes stay after each.
     """
     links = stored(links.where("a <> b").select("a", "b").distinct())
     found, turn = links.selectExpr("a AS node", "b AS component"), 0
@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return F.struct(F.xxhash64(F.col(node), F.lit(turn)).alias("draw"), F.col(node).alias("to"))
 
         both = links.union(links.select("b", "a"))
-        first = F.least(drawn("a"), F.min(drawn("b")))["to"]
-        step = stored(both.groupBy("a").agg(first.alias("to")))
+        near = stored(both.groupBy("a").agg(F.least(drawn("a"), F.min(drawn("b"))).alias("first")))
+        step = stored(both.join(near.toDF("b", "first"), "b").groupBy("a").agg(F.min("first")["to"].alias("to")))
         if turn == 0:
             found = step.toDF("node", "component")
         else:

@@ -11,8 +11,9 @@ import zipfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from orderlake.llm import archives, language, links, mixing, ngrams, search, spans, surrogates, tokens, vectors
+from orderlake.llm import archives, components, language, links, mixing, ngrams, search, spans, surrogates, tokens, vectors
 from orderlake.llm.components import connected_components
+from orderlake.sinks.staging import stored
 
 WORDS = "the a river stone walks under bright seven old houses of green light and quiet rain falls again near us".split()
 
@@ -27,6 +28,14 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(20)}
 
 
+def test_a_star_takes_one_pass(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df: written.append(df) or stored(df))
+    star = spark.range(1, 3001).selectExpr("id AS a", "7L AS b")
+    assert connected_components(star).where("component = 1").count() == 3000
+    assert len(written) == 5
+
+
 def test_mix_stays_within_one_block(spark):
     rows = [(i, s) for s, n in (("a", 60), ("b", 30), ("c", 10), (None, 20)) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, source string").withColumn("position", F.lit("clash"))
