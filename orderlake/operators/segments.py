@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.analytics import customer_rfm
+from orderlake.operators.analytics import customer_measures
+from orderlake.sinks.staging import stored
 
 FEATURES = ["recency_days", "frequency", "log_monetary"]
 
@@ -47,9 +47,9 @@ def cluster_customers(rfm: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
             KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=max_iter),
         ]
     )
-    # Training passes over the features several times; keep the one row per
-    # customer in memory (spilling to disk) rather than re-aggregating it.
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    # Training passes over the features several times; write the one row per
+    # customer rather than re-aggregating it.
+    feats = stored(feats)
     model = pipeline.fit(feats)
     assigned = model.transform(feats)
     # One row per cluster: a bounded side table (k rows).
@@ -64,8 +64,7 @@ def customer_value_clusters(
     fact: DataFrame, k: int = 4, as_of: _dt.date | None = None, seed: int = 7
 ) -> DataFrame:
     """Per customer: recency, frequency, money and a learned value cluster."""
-    rfm = customer_rfm(fact, as_of).drop("customer_segment")
-    out = cluster_customers(rfm, k=k, seed=seed)
+    out = cluster_customers(customer_measures(fact, as_of), k=k, seed=seed)
     return out.select(
         "customer_id",
         F.col("recency_days").cast("int").alias("recency_days"),

@@ -5,6 +5,7 @@ on how the input is partitioned."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.jobs import analytics, loading
 from orderlake.operators import analytics as A
@@ -42,3 +43,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, n):
     assert _same(A.top_products(fact), A.top_products(shuffled_fact))
     assert _same(A.customer_analytics(fact), A.customer_analytics(shuffled_fact))
     assert _same(A.monthly_category_revenue(fact), A.monthly_category_revenue(shuffled_fact))
+
+
+def test_cross_check_notices_a_wrong_category_report(spark, monkeypatch):
+    fact = spark.sql(
+        "SELECT 'o1' AS order_id, 'c1' AS customer_id, 'toys' AS category, 'north' AS region, 2024 AS year, 5 AS month, "
+        "date'2024-05-01' AS order_date, 7.00BD AS sales_amount, 7.00BD AS revenue"
+    )
+    report = A.monthly_category_revenue
+    monkeypatch.setattr(A, "monthly_category_revenue", lambda rows: report(rows).withColumn("total_revenue", F.lit(6)))
+    wrong = [r["report"] for r in A.analytics_cross_check(fact).collect() if not r["matches"]]
+    assert wrong == ["monthly_category_revenue"]
