@@ -12,27 +12,26 @@ from orderlake.sources.tables import read_table
 # addresses don't end one; a line break does.
 SENTENCE = r"(?s).+?(?:[.!?]+\s+|\n\s*|$)"
 RUN_SENTENCES = 2
-RUN_LETTERS = 40
-PASSAGE_LETTERS = 150
+# Any passage of over 50 words has as many letters.
+PASSAGE_LETTERS = 51
 
 
 def remove_repeated_spans(
     docs: DataFrame,
     run: int = RUN_SENTENCES,
-    run_letters: int = RUN_LETTERS,
     passage_letters: int = PASSAGE_LETTERS,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """``docs`` without the passages that occur earlier in the table.
 
-    Every run of ``run`` consecutive sentences with at least ``run_letters``
-    characters is hashed and matched over the whole table. The first
-    occurrence, by ``key`` and then by place in the text, stays. Sentences
-    covered by any other occurrence are cut from ``text``, also when both lie
-    in one document, unless the covered sentences in a row have under
-    ``passage_letters`` characters: a shared phrase or heading isn't a passage.
-    White space around sentences doesn't count.
+    Every run of ``run`` consecutive sentences, however short, is hashed and
+    matched over the whole table. The first occurrence, by ``key`` and then by
+    place in the text, stays. Sentences covered by any other occurrence are cut
+    from ``text``, also when both lie in one document, unless all covered
+    sentences in a row together have under ``passage_letters`` characters: a
+    shared phrase or heading isn't a passage. White space around sentences
+    doesn't count. A passage that holds fewer whole sentences than a run stays.
 
     Adds ``sentences`` (their number) and ``removed`` (positions, from 0, of
     those removed); input columns of these names are replaced. What stays is
@@ -53,7 +52,6 @@ def remove_repeated_spans(
     hashes = [m["h"] for m in members]
     runs = (
         hashed.select("*", F.explode(F.sequence(F.lit(0), F.size("s") - run)).alias("at"))
-        .where(sum((m["n"] for m in members), F.lit(0)) >= run_letters)
         .select(
             F.xxhash64(*hashes).alias("span"),
             F.hash(*hashes).alias("span2"),

@@ -117,6 +117,15 @@ def test_repeated_passage_stays_once(spark):
     assert found == {0: texts[0], 1: f"{own[2]}\nEnd here.", 2: None, 3: "", 4: texts[4]}
 
 
+def test_repeated_passage_of_short_lines_stays_once(spark):
+    verse = "".join(f"{w} {i}.\n" for i, w in enumerate(WORDS * 2))
+    counted = "".join(f"{c}\n" for c in "abcdefghijklmnopqrstuvwxyzabcdefghijklmnopqrstuvwxyz")
+    texts = [f"First one.\n{verse}{counted}", f"Second here.\n{verse}Its end.", f"Third text.\n{counted}Last words.", "Oh no.\nNot yet.\nOne.", "Oh no.\nNot yet.\nTwo."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in spans.remove_repeated_spans(docs).orderBy("doc_id").collect()]
+    assert found == [texts[0], "Second here.\nIts end.", "Third text.\nLast words.", *texts[3:]]
+
+
 def test_zip_members_are_found_and_read_by_range():
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as z, z.open("a", "w", force_zip64=True) as member:
