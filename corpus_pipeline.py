@@ -35,14 +35,17 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Put the documents in an order that keeps each source's weight throughout."""
-    return mixing.mix_sources(docs, mixing.SOURCE_SHARES, mixing.REST_SHARE).select(docs.columns)
+    """Give the documents a ``position`` in an order that keeps each source's weight throughout."""
+    return mixing.mix_sources(docs, mixing.SOURCE_SHARES, mixing.REST_SHARE)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of every text, in the order of the mix."""
-    coded = tokens.encode_text(docs.select("doc_id", "lang", "source", "text"), tokens.vocabulary_path())
-    return coded.select("doc_id", "lang", "source", "tokens")
+    """Token ids of every text, with its ``position`` in the mix.
+
+    Stored rows are read back in any order, so training sorts by the position.
+    """
+    coded = tokens.encode_text(docs.select("position", "doc_id", "lang", "source", "text"), tokens.vocabulary_path())
+    return coded.select("position", "doc_id", "lang", "source", "tokens")
 
 
 STAGES = [

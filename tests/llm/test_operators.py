@@ -11,6 +11,7 @@ import zipfile
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import archives, components, language, links, mixing, ngrams, search, spans, surrogates, tokens, vectors
 from orderlake.llm.components import connected_components
 from orderlake.sinks.staging import stored
@@ -49,6 +50,15 @@ def test_mix_stays_within_one_block(spark):
     assert mixing.mix_sources(docs.limit(0), {"a": 1}, 1).count() == 0
 
 
+def test_the_mix_outlasts_storage_in_many_files(spark):
+    rows = [(i, "en", "src0" if i % 10 else "src1", "word " * (i % 37 + 1)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
+    mixed = corpus_pipeline.in_target_mix(spark, docs, "")
+    order = [r["doc_id"] for r in mixing.mix_sources(docs, mixing.SOURCE_SHARES, mixing.REST_SHARE).orderBy("position").collect()]
+    coded = corpus_pipeline.as_tokens(spark, stored(mixed.repartition(7)), "")
+    assert [r["doc_id"] for r in coded.orderBy("position").collect()] == order
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     data = np.round(rng.normal(size=(300, 6)), 2)
