@@ -1,6 +1,6 @@
 """Prepare a training corpus from stored documents, stage by stage.
 
-Texts without a language go, one text of each group of near copies stays,
+Texts without a letter go, one text of each group of near copies stays,
 personal data gives way to surrogates, sources are mixed to target weights and
 the texts are encoded to token ids.
 """
@@ -16,8 +16,11 @@ from orderlake.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop texts in which no language can be told; name the language where it was missing."""
-    told = language.predict_languages(docs, language.learn_languages(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Drop texts that are null or have no letter; name the language where it was missing.
+
+    Without any labelled text to learn from, the missing ones are named ``und``.
+    """
+    told = language.predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), language.learn_languages(docs))
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

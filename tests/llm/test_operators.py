@@ -192,6 +192,13 @@ def test_languages_are_told_apart(spark):
     assert [r["lang_pred"] for r in language.predict_languages(asked, model).orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und"]
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(0, "they walked home"), (1, "sie gingen"), (2, None), (3, ""), (4, "12 !")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.with_language(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["lang"]) for r in found] == [(0, "und"), (1, "und")]
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All personal data here is made up for the test.
     texts = ["Mail jo.12@mail.test.org now", "JO.12@MAIL.TEST.ORG, +1 (988) 555-2485", "+1-988-555-2485 and 10.1.2.3.", "Frau Weber, Mr. Stone", None, "", "nothing 12"]
