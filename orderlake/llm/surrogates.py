@@ -10,6 +10,7 @@ from orderlake.sources.tables import read_table
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 NAME = r"[. ] ?\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
+SECRET_NAME = r"(?i:password|passwd|secret|api_key|token)[\"']? ?[=:] ?"
 # The kinds of values, in the order in which they are tried at a place in the text.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
@@ -19,16 +20,19 @@ PATTERNS = {
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)"
     r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
-    "secret": r"(?<!\w)(?:AKIA[A-Z\d]{16}|[\da-f]{32,64}|gh[pousr]_\w{36})(?!\w)"
-    r"|(?<!\w)(?:password|passwd|secret|api_key|token) ?[=:] ?[^\s\"',;]{6,}",
+    "secret": r"(?<!\w)(?:AKIA[A-Z\d]{16}|[\da-fA-F]{32,64}|gh[pousr]_\w{36})(?!\w)"
+    rf"|(?<!\w){SECRET_NAME}(?:\"[^\"\r\n]{{6,100}}+(?=\")|'[^'\r\n]{{6,100}}+(?=')|[\"']?[^\s\"',;]{{6,}})",
     "woman": rf"(?<!\w)(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|г-жа){NAME}",
     "man": rf"(?<!\w)(?:Mr|Herr|Monsieur|Señor|Sr|Г-н|г-н){NAME}",
 }
 ENTITY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these holds no such value.
-HINT = r"[0-9@]|Mrs?\b|Ms\b|Miss|Frau|Herr|Madame|Mme|Monsieur|Señor|Sra?\b|[Гг]-(?:н|жа)|pass|secret|api_key|token|[a-f]{32}"
+HINT = (
+    r"[\p{Nd}@]|Mrs?\b|Ms\b|Miss|Frau|Herr|Madame|Mme|Monsieur|Señor|Sra?\b|[Гг]-(?:н|жа)"
+    r"|(?iu:passw|secret|api_key|token)|AKIA|gh[pousr]_|[a-fA-F]{32}"
+)
 # What comes before the part to replace: a form of address, or the name of a secret.
-LEAD = r"(?U)^(?:(?:password|passwd|secret|api_key|token) ?[=:] ?|[\p{L}-]+[. ] ?(?=\p{Lu}))"
+LEAD = rf"(?U)^(?:{SECRET_NAME}[\"']?|[\p{{L}}-]+[. ] ?(?=\p{{Lu}}))"
 # Digits stand for the same number however they are grouped.
 GROUPED = ["iban", "card", "social", "phone"]
 LETTERS = {"latin": ("bcdfghklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрстфхч", "аеиоу")}
@@ -72,7 +76,8 @@ def _drawn(key: str) -> Column:
             return (
                 F.when((i == 0) & F.col("kind").isin(GROUPED), c)
                 .when(c.rlike("[0-9]"), pick("0123456789", i))
-                .when(c.rlike("[a-f]") & value.rlike("^[0-9a-f]+$"), pick("abcdef", i))
+                .when(c.rlike("[a-f]") & value.rlike("^[0-9A-Fa-f]+$"), pick("abcdef", i))
+                .when(c.rlike("[A-F]") & value.rlike("^[0-9A-Fa-f]+$"), pick("ABCDEF", i))
                 .when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i))
                 .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
                 .otherwise(c)

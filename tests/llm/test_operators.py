@@ -215,6 +215,19 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert same.count() == same.select("surrogate").distinct().count() == 300
 
 
+def test_secrets_are_found_in_any_case_and_quotes(spark):
+    # All secrets here are made up for the test.
+    secrets = ["9233A8EC" * 5, "hunter-zwei", "s3cretvalue", "correct horse battery", "ABCDEFAB" * 4, "AKIA" + "QWERTYUI" * 2, "ghp_" + "abcdef" * 6]
+    forms = ['TOKEN = "{}"', "Password = '{}'", '{{"api_key": "{}"}}', 'secret="{}"', "key {} here", "{}", "{}"]
+    docs = spark.createDataFrame([(i, f.format(s)) for i, (f, s) in enumerate(zip(forms, secrets, strict=True))], "doc_id long, text string")
+    found = surrogates.replace_entities(docs, "k").orderBy("doc_id").collect()
+    for row, form, secret in zip(found, forms, secrets, strict=True):
+        before, after = form.format("|").split("|")
+        new = row["text"][len(before) : len(row["text"]) - len(after)]
+        assert row["text"] == before + new + after and row["replaced"] == 1
+        assert len(new) == len(secret) and not set(secret.split()) & set(new.split())
+
+
 def test_token_tree_equals_whole_encoding(spark):
     with open(tokens.vocabulary_path(), "rb") as f:
         whole = tokens._encoding(f.read())
