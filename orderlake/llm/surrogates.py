@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ HINT = (
 LEAD = rf"(?U)^(?:{SECRET_NAME}[\"']?|[\p{{L}}-]+[. ] ?(?=\p{{Lu}}))"
 # Digits stand for the same number however they are grouped.
 GROUPED = ["iban", "card", "social", "phone"]
+# The decimal digits of all scripts, in runs from 0 to 9.
+DIGITS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
 LETTERS = {"latin": ("bcdfghklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрстфхч", "аеиоу")}
 
 
@@ -51,7 +56,7 @@ def _described(found: DataFrame) -> DataFrame:
     lead = F.when(F.col("kind").isin("secret", "woman", "man"), F.regexp_extract("value", LEAD, 0)).otherwise("")
     core = F.expr("substring(value, length(lead) + 1)")
     identity = (
-        F.when(F.col("kind").isin(GROUPED), F.regexp_replace("core", "[^0-9A-Za-z]", ""))
+        F.when(F.col("kind").isin(GROUPED), F.regexp_replace("core", r"[^\p{Nd}A-Za-z]", ""))
         .when(F.col("kind") == "secret", F.col("core"))
         .otherwise(F.lower("core"))
     )
@@ -61,10 +66,12 @@ def _described(found: DataFrame) -> DataFrame:
 def _drawn(key: str) -> Column:
     """A surrogate for ``identity``, drawn by the key, the kind and the number of the ``attempt``.
 
-    Each character gives way to one of its class. Numbers keep their first
-    digit, which tells the country or the issuer. Mail goes to a reserved
-    domain. Names are drawn in their own script, with a feminine ending for
-    women, and get longer with the attempts.
+    Each character gives way to one of its class: a digit of its script, a
+    letter (Latin but for Cyrillic ones) or, in secrets, a sign; white space,
+    ``_`` and ``-`` stay beside letters or digits. Numbers keep their first digit, which tells the
+    country or the issuer. Mail goes to a reserved domain. Names are drawn in
+    their own script, with a feminine ending for women. Names, numbers and
+    secrets get longer with the attempts, so that a free one is always found.
     """
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "identity", "attempt").cast("binary"), 256)
 
@@ -80,11 +87,26 @@ def _drawn(key: str) -> Column:
                 .when(c.rlike("[A-F]") & value.rlike("^[0-9A-Fa-f]+$"), pick("ABCDEF", i))
                 .when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i))
                 .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
+                .when(c.rlike(r"[\s_-]") & value.rlike(r"[\p{L}\p{Nd}]"), c)
+                .when(c.rlike(r"\p{Nd}"), native_digit(c, i))
+                .when(c.rlike("[А-ЯЁ]"), F.upper(pick(cyrillic, i)))
+                .when(c.rlike(r"\p{IsCyrillic}"), pick(cyrillic, i))
+                .when(c.rlike(r"\p{Lu}"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
+                .when(c.rlike(r"[\p{L}\p{M}]"), pick("abcdefghijklmnopqrstuvwxyz", i))
+                .when(F.col("kind") == "secret", pick("!#$%&*+./=?@^~", i))
                 .otherwise(c)
             )
 
         return F.array_join(F.transform(F.split(value, ""), one), "")
 
+    cyrillic = "".join(LETTERS["cyrillic"])
+
+    def native_digit(c: Column, i: Column) -> Column:
+        run = F.floor((F.instr(F.lit(DIGITS), c) - 1) / 10) * 10
+        return F.substring(F.lit(DIGITS), (run + F.pmod(F.xxhash64(seed, i), F.lit(10)) + 1).cast("int"), F.lit(1))
+
+    more = F.transform(F.sequence(F.lit(0), F.floor(F.col("attempt") / 4).cast("int")), lambda i: F.when(i > 0, pick("0123456789", -100 - i)).otherwise(""))
+
     def name(script: str) -> Column:
         consonants, vowels = LETTERS[script]
 
@@ -101,7 +123,7 @@ def _drawn(key: str) -> Column:
         F.when(F.col("kind") == "email", F.concat(alike(F.substring_index("identity", "@", 1)), F.lit("@"), host, F.lit(".example")))
         .when(F.col("kind") == "address", F.array_join(octets, "."))
         .when(F.col("kind").isin("woman", "man"), F.when(F.col("identity").rlike("[а-я]"), name("cyrillic")).otherwise(name("latin")))
-        .otherwise(alike(F.col("identity")))
+        .otherwise(F.concat(alike(F.col("identity")), F.array_join(more, "")))
     )
 
 
@@ -151,8 +173,9 @@ def replace_entities(docs: DataFrame, key: str, doc_id: str = "doc_id", text: st
     upper = (F.col("core") == F.upper("core")) & (F.col("core") != F.lower("core"))
     drawn = F.col("surrogate")
     grouped = F.expr(
-        "array_join(transform(sequence(1, length(core)), i -> CASE WHEN substring(core, i, 1) RLIKE '[0-9A-Za-z]' THEN "
-        "substring(surrogate, length(regexp_replace(left(core, i), '[^0-9A-Za-z]', '')), 1) ELSE substring(core, i, 1) END), '')"
+        r"array_join(transform(sequence(1, length(core)), i -> CASE WHEN substring(core, i, 1) RLIKE r'[\p{Nd}A-Za-z]' THEN "
+        r"substring(surrogate, length(regexp_replace(left(core, i), r'[^\p{Nd}A-Za-z]', '')), 1) ELSE substring(core, i, 1) END), '')"
+        " || substring(surrogate, length(identity) + 1)"
     )
     shaped = (
         F.when(F.col("kind").isin(GROUPED), grouped)

@@ -228,6 +228,19 @@ def test_secrets_are_found_in_any_case_and_quotes(spark):
         assert len(new) == len(secret) and not set(secret.split()) & set(new.split())
 
 
+def test_values_of_any_script_get_surrogates(spark):
+    # All personal data and secrets here are made up for the test.
+    values = ["********", "______", "пароль", "密码密码密码", "٩٨٨-٥٥٥-٢٤٨٥", "१२३-४५-६७८९"]
+    texts = [f"password: {v}" for v in values[:4]] + [f"call {v} now" for v in values[4:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r["text"], r["replaced"]) for r in surrogates.replace_entities(docs, "k").orderBy("doc_id").collect()]
+    assert all(n == 1 and v not in text for v, (text, n) in zip(values, found, strict=True))
+    assert all(text.startswith("password: ") for text, _ in found[:4])
+    assert all(text[5] == v[0] and text.endswith(" now") and len(text) == len(old) for v, old, (text, _) in zip(values[4:], texts[4:], found[4:], strict=True))
+    crowded = surrogates.draw_surrogates(spark.range(10).selectExpr("'phone' AS kind", "concat('1', id) AS identity"), "k")
+    assert crowded.select("surrogate").distinct().count() == 10
+
+
 def test_token_tree_equals_whole_encoding(spark):
     with open(tokens.vocabulary_path(), "rb") as f:
         whole = tokens._encoding(f.read())
