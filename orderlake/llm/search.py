@@ -5,15 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sinks.staging import stored
+from orderlake.llm.blocks import Best, Measure, best_matches, finite
 from orderlake.sources.tables import read_table
 
-LEAF, FAN_OUT = 64, 32
-SAMPLE_ROWS = 2_000
+LEAF, FAN_OUT = 256, 16
+CHUNK = 4096
 
 
 @dataclass
@@ -31,7 +30,8 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, first: int =
 
     Each child's centre is the point farthest from the centres before it, and
     every point joins its nearest centre, so the children spread over the node
-    and overlap little. Equal points end in one leaf of radius 0.
+    and overlap little. A node stays whole where it has few points or where
+    the children's balls would hardly be smaller than its own.
     """
     rows = np.arange(len(points)) if rows is None else rows
     own = points[rows]
@@ -45,12 +45,21 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, first: int =
         away = np.linalg.norm(own - own[centres[-1]], axis=1)
         member[away < nearest] = len(centres) - 1
         nearest = np.minimum(nearest, away)
+    if np.median(nearest) > 0.7 * node.radius:
+        return node
     for k, centre in enumerate(centres):
         inside = np.flatnonzero(member == k)
         node.children.append(cover_tree(points, rows[inside], int(np.searchsorted(inside, centre))))
     return node
 
 
+def largest_product(a: np.ndarray, a_radius: np.ndarray, b: np.ndarray, b_radius: np.ndarray) -> np.ndarray:
+    """Upper bounds of the inner products between balls around the rows of ``a`` and ``b``."""
+    a_norm, b_norm = np.linalg.norm(a, axis=-1), np.linalg.norm(b, axis=-1)
+    most = (a * b).sum(-1) + b_radius * a_norm + a_radius * b_norm + a_radius * b_radius
+    return most + 1e-9 * (a_radius + a_norm) * (b_radius + b_norm)  # more than rounding can take away
+
+
 def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Integer inner products of whole-number vectors.
 
@@ -60,53 +69,32 @@ def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2.0**53:
         return (a @ b.T).astype(np.int64)
     whole = lambda m: np.array([[int(x) for x in row] for row in m], object)
-    return np.clip(whole(a) @ whole(b).T, -(2**63), 2**63 - 1).astype(np.int64)
+    return np.clip(whole(a) @ whole(b).T, 1 - 2**63, 2**63 - 1).astype(np.int64)
 
 
-def search_trees(queries: np.ndarray, query_ids: np.ndarray, worst: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int):
-    """The best ``k`` scores of each query among ``points``, with their ids.
+def search_trees(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, best: Best) -> None:
+    """Offer ``best`` all ``points`` that can be among the best of a query.
 
     Both sides are trees. A pair of nodes is left out if even the largest
     inner product that their centres and radii allow lies below the worst kth
-    score of every query in the node. ``worst`` holds lower bounds of the kth
-    scores known beforehand. Missing results have id -1.
+    score of every query in the node.
     """
-    least = np.iinfo(np.int64).min
-    scores, found = np.full((len(queries), k), least), np.full((len(queries), k), -1)
-    taken, worst = np.zeros((len(queries), k), bool), worst.copy()
     pairs = [(cover_tree(queries), cover_tree(points))]
-    norm = np.linalg.norm
-
-    def bound(q: Node, p: Node) -> float:
-        ball, other = p.radius + norm(p.centre), q.radius + norm(q.centre)
-        most = float(q.centre @ p.centre) + p.radius * norm(q.centre) + q.radius * norm(p.centre) + p.radius * q.radius
-        return most + 1e-9 * ball * other  # more than rounding can take away
-
+    bound = lambda q, p: largest_product(q.centre, q.radius, p.centre, p.radius)
     while pairs:
         q, p = pairs.pop()
-        if bound(q, p) < worst[q.rows].min():
+        if -bound(q, p) > best.worst[q.rows].max():
             continue
         if q.children and (q.radius >= p.radius or not p.children):
             pairs += [(child, p) for child in q.children]
         elif p.children:
             pairs += sorted(((q, child) for child in p.children), key=lambda pair: bound(*pair))
         else:
-            for part in (p.rows[i : i + 4096] for i in range(0, len(p.rows), 4096)):
-                new = exact_products(queries[q.rows], points[part])
-                new_ids = np.broadcast_to(ids[part], new.shape)
-                usable = new_ids != query_ids[q.rows][:, None]
-                every = np.hstack([scores[q.rows], new])
-                every_ids, every_usable = np.hstack([found[q.rows], new_ids]), np.hstack([taken[q.rows], usable])
-                order = np.lexsort((every_ids, ~every, ~every_usable))[:, :k]
-                scores[q.rows], found[q.rows], taken[q.rows] = (np.take_along_axis(x, order, 1) for x in (every, every_ids, every_usable))
-                full = taken[q.rows].all(1)
-                worst[q.rows[full]] = np.maximum(worst[q.rows[full]], scores[q.rows[full], -1])
-    return scores, found, taken
-
-
-def _finite(vector: str) -> Column:
-    usable = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return F.col(vector).isNotNull() & F.forall(vector, usable)
+            for asked in (q.rows[i : i + CHUNK] for i in range(0, len(q.rows), CHUNK)):
+                for part in (p.rows[i : i + CHUNK] for i in range(0, len(p.rows), CHUNK)):
+                    costs = -exact_products(queries[asked], points[part])
+                    at, of = np.nonzero((costs <= best.worst[asked][:, None]) & (query_ids[asked][:, None] != ids[part]))
+                    best.offer(asked[at], ids[part[of]], costs[at, of])
 
 
 def top_products(data: DataFrame, is_query: Column, k: int = 20, scale: int = 64, block_rows: int = 8192) -> DataFrame:
@@ -119,46 +107,17 @@ def top_products(data: DataFrame, is_query: Column, k: int = 20, scale: int = 64
     with its own id. Vectors or ids that are null, vectors with null or
     non-finite components and those whose length differs from the most common
     one take no part. Repeated rows are each found.
-
-    Queries and data are cut into blocks of about ``block_rows``, and each pair
-    of blocks is searched in a task of its own. A fixed-size sample of the
-    data, sent to all tasks, gives each query a score that its kth best can't
-    be below, so blocks far from it return little or nothing.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double"))
-    usable = data.where(F.col("vec_id").isNotNull() & _finite("embedding") & (F.size("embedding") > 0))
-    rows = usable.select("vec_id", scaled.alias("v"), F.coalesce(is_query, F.lit(False)).alias("is_query"), F.size("embedding").alias("width"))
-    sizes = rows.groupBy("width").agg(F.count("*").alias("n"), F.count_if("is_query").alias("queries")).orderBy(F.desc("n"), "width").first()
-    result = "query_id long, rank int, vec_id long, score long"
-    if sizes is None or not sizes["queries"]:
-        return data.sparkSession.createDataFrame([], result)
-    rows = rows.where(F.col("width") == sizes["width"]).drop("width")
-    parts, query_parts = -(-sizes["n"] // block_rows), -(-sizes["queries"] // block_rows)
-    drawn = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
-    sample, sample_ids = np.floor(np.stack(drawn["v"]) * scale), drawn["vec_id"].to_numpy()
-
-    of = lambda n: F.pmod(F.xxhash64("vec_id", F.lit(7)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    queries = rows.where("is_query").select("vec_id", "v", of(query_parts).alias("q"), every(parts).alias("p"))
-    points = rows.select("vec_id", "v", of(parts).alias("p"), every(query_parts).alias("q"))
-
-    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        queries, query_ids = np.floor(np.stack(left["v"]) * scale), left["vec_id"].to_numpy()
-        known = exact_products(queries, sample)
-        known[query_ids[:, None] == sample_ids] = np.iinfo(np.int64).min
-        worst = np.sort(known, axis=1)[:, -k].astype(float) if known.shape[1] >= k else np.full(len(queries), -np.inf)
-        points = np.floor(np.stack(right["v"]) * scale)
-        scores, ids, taken = search_trees(queries, query_ids, worst, points, right["vec_id"].to_numpy(), k)
-        taken &= scores >= worst[:, None]
-        at = np.nonzero(taken)
-        return pd.DataFrame({"query_id": query_ids[at[0]], "vec_id": ids[at], "score": scores[at]})
-
-    pairs = queries.groupBy("q", "p").cogroup(points.groupBy("q", "p"))
-    found = pairs.applyInPandas(search, "query_id long, vec_id long, score long")
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    measure = Measure(
+        numbers=lambda vectors: np.floor(vectors.astype(float) * scale),
+        costs=lambda queries, points: -exact_products(queries, points),
+        least=lambda a, a_radius, b, b_radius: -largest_product(a, a_radius, b, b_radius),
+        search=search_trees,
+        cost_type="long",
+    )
+    usable = data.where(F.col("vec_id").isNotNull() & finite("embedding"))
+    found = best_matches(usable, is_query, k, measure, block_rows)
+    return found.select("query_id", "rank", "vec_id", (-F.col("cost")).alias("score"))
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.blocks import finite
 from orderlake.llm.components import connected_components, local_roots
-from orderlake.llm.search import _finite
 from orderlake.sinks.staging import stored
 from orderlake.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def near_duplicates(data: DataFrame, threshold: float = 0.98, block_rows: int =
     raise ``KEY_BITS`` with the logarithm of the rows.
     """
     zero = F.forall("embedding", lambda x: x == 0)
-    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _finite("embedding") & ~zero
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite("embedding") & ~zero
     ids = data.select("vec_id", "label", F.when(usable, F.col("embedding")).alias("v"))
     alike = ids.where("v IS NOT NULL AND label IS NOT NULL").groupBy("label", "v")
     alike = stored(alike.agg(F.min("vec_id").alias("class"), F.count("*").alias("copies")))
