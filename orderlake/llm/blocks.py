@@ -60,7 +60,9 @@ class Measure:
     ``numbers`` turns rows of components into what is compared, ``costs`` gives
     those of all queries against all points, ``least`` the lowest that two
     balls of given centres and radii allow, and ``search`` fills a ``Best``
-    from one block of queries, their ids, points and their ids.
+    from one block of queries, their ids, points and their ids. A search that
+    may miss matches has ``cost``, that of each query with the point in the
+    same place; the matches known from a sample then fill up its results.
     """
 
     numbers: Callable[[np.ndarray], np.ndarray]
@@ -68,6 +70,7 @@ class Measure:
     least: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, Best], None]
     cost_type: str
+    cost: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
 
 def best_matches(data: DataFrame, is_query: Column, k: int, measure: Measure, block_rows: int) -> DataFrame:
@@ -109,11 +112,23 @@ def best_matches(data: DataFrame, is_query: Column, k: int, measure: Measure, bl
             known = np.zeros(len(ids))
             asked = batch["is_query"].to_numpy(bool)
             if asked.any():
-                costs = measure.costs(vectors[asked], sample).astype(float)
-                costs[ids[asked][:, None] == sample_ids] = np.inf
-                known[asked] = np.partition(costs, k - 1)[:, k - 1] if len(sample) >= k else np.inf
+                known[asked] = np.partition(own_costs(vectors[asked], ids[asked]), k - 1)[:, k - 1] if len(sample) >= k else np.inf
             yield batch.assign(cell=cell, away=np.linalg.norm(vectors - centres[cell], axis=1), known=known)
 
+    def own_costs(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        costs = measure.costs(vectors, sample).astype(float)
+        costs[ids[:, None] == sample_ids] = np.inf
+        return costs
+
+    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The best matches of each query in the sample."""
+        for batch in (b.iloc[i : i + 2048] for b in batches for i in range(0, len(b), 2048)):
+            vectors, ids = measure.numbers(np.stack(batch["v"])), batch["vec_id"].to_numpy()
+            costs = own_costs(vectors, ids)
+            row, at = np.repeat(np.arange(len(ids)), min(k, len(sample))), np.argsort(costs)[:, :k].ravel()
+            row, at = row[costs[row, at] < np.inf], at[costs[row, at] < np.inf]
+            yield pd.DataFrame({"query_id": ids[row], "vec_id": sample_ids[at], "cost": measure.cost(vectors[row], sample[at])})
+
     kind = rows.schema["v"].dataType.simpleString()
     placed_fields = f"vec_id long, v {kind}, is_query boolean, cell long, away double, known double"
     queries = rows.where("is_query").groupBy("vec_id").agg(F.min("v").alias("v"), F.first("is_query").alias("is_query"))
@@ -156,5 +171,7 @@ def best_matches(data: DataFrame, is_query: Column, k: int, measure: Measure, bl
         return pd.DataFrame({"query_id": query_ids[found], "vec_id": ids, "cost": costs})
 
     found = sent(queries, "q", "p").cogroup(sent(points, "p", "q")).applyInPandas(search, fields)
+    if measure.cost:
+        found = found.union(queries.mapInPandas(sampled, fields)).groupBy("query_id", "vec_id").agg(F.min("cost").alias("cost"))
     order = F.row_number().over(Window.partitionBy("query_id").orderBy("cost", "vec_id"))
     return found.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "cost")

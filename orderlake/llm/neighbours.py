@@ -92,7 +92,7 @@ def nearest_neighbours(data: DataFrame, is_query: Column, k: int = 10, stretch:
     there are fewer candidates. A query doesn't find rows with its own id.
     Vectors or ids that are null, zero vectors, vectors with null or non-finite
     components and those whose length differs from the most common one take no
-    part. Repeated rows are each found.
+    part. Repeated rows count once.
 
     Every shard of about ``shard_rows`` neighbouring rows has a tree of its
     own. ``stretch`` trades recall for time: at 1 all true neighbours are
@@ -108,6 +108,7 @@ def nearest_neighbours(data: DataFrame, is_query: Column, k: int = 10, stretch:
         least=least,
         search=lambda *sides: search_tree(*sides, stretch),
         cost_type="double",
+        cost=lambda queries, points: np.linalg.norm(queries - points, axis=1),
     )
     usable = data.where(F.col("vec_id").isNotNull() & finite("embedding") & F.exists("embedding", lambda x: x != 0))
     return best_matches(usable, is_query, k, measure, shard_rows).withColumnRenamed("cost", "score")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.shingles import mixed
@@ -132,8 +132,13 @@ def words_of(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     docs = docs.drop("word") if text != "word" else docs
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    runs = docs.withColumn(text, F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))
-    return runs.withColumn(text, F.translate(text, upper, upper.lower())).withColumnRenamed(text, "word")
+
+    def lower(run: Column) -> Column:
+        # Without other letters the plain function does the same, much faster.
+        return F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(F.translate(run, upper, upper.lower()))
+
+    runs = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lower)
+    return docs.withColumn(text, F.explode(runs)).withColumnRenamed(text, "word")
 
 
 def _near_words(vocabulary: DataFrame, min_length: int) -> DataFrame:
@@ -193,8 +198,9 @@ def spelling_variants(words: DataFrame, min_length: int = 5, min_count: int = 3,
     state. From each such state on, near words are found by composing the
     automaton with a one-edit transducer and with itself, in separate tasks.
     """
-    counts = words.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
-    vocabulary = stored(counts.where(F.col("n") >= min_count))
+    counts = words.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
+    # Spark would move a test of the length before the count, to every single word.
+    vocabulary = stored(counts.where(F.col("n") >= min_count)).where(F.length("word") >= min_length)
     best = F.min(F.struct((-F.col("n")).alias("less"), "near")).alias("best")
     near = _near_words(vocabulary, min_length).groupBy("word").agg(F.count("*").alias("n_near"), best)
     found = vocabulary.join(near, "word", "left")
