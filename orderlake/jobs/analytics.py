@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.jobs import columns
 from orderlake.operators import analytics as ops
@@ -122,6 +123,27 @@ FROM order_fact GROUP BY customer_id
 """
 
 
+def customer_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    """Retention and revenue per month since their first order, for the customers that began in each month."""
+    out = ops.customer_cohorts(_fact(spark, tables)).withColumn("revenue", F.col("revenue").cast("decimal(22,2)"))
+    return columns(out, ["cohort_month", "months_since", "cohort_size", "active_customers", "retention", "revenue"])
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH f AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m, revenue FROM order_fact
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, min(m) AS cohort_month FROM f GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since,
+       CAST(any_value(cohort_size) AS BIGINT) AS cohort_size,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(22,2)) AS revenue
+FROM f JOIN c USING (customer_id) JOIN s USING (cohort_month)
+GROUP BY cohort_month, m
+"""
+
+
 def analytics_cross_check(spark: SparkSession, tables: str) -> DataFrame:
     """Totals of each report against the fact table's own totals."""
     return columns(ops.analytics_cross_check(_fact(spark, tables)), ["report", "total_revenue", "order_rows", "matches"])

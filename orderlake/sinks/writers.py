@@ -79,6 +79,18 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str])
     df.write.jdbc(url=url, table=table, mode="append", properties=dict(properties))
 
 
+def spread_over_buckets(df: DataFrame, buckets: int, by: str = "customer_id", spread: int = 8) -> DataFrame:
+    """``df`` shuffled so that each bucket is written by up to ``spread`` tasks.
+
+    Rows go by their bucket number and a salt in ``0 .. spread-1`` (a hash of the
+    whole row, so task retries are deterministic). A customer holding a large
+    share of the rows then does not make one task write its whole bucket.
+    """
+    bucket = F.pmod(F.hash(F.col(by)), F.lit(buckets))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    return df.repartition(buckets * spread, bucket * spread + salt)
+
+
 def write_bucketed(
     df: DataFrame,
     table: str,
@@ -94,16 +106,10 @@ def write_bucketed(
     Aggregations and joins on the bucket column then read co-located data and
     plan no exchange; the sort gives Parquet min/max statistics on dates.
 
-    Rows are shuffled on their bucket number and a salt in ``0 .. spread-1``
-    (a hash of the whole row, so task retries are deterministic): each bucket
-    is written by up to ``spread`` tasks as up to ``spread`` files, so a
-    customer holding a large share of the rows does not make one task write
-    its whole bucket.
+    Each bucket has up to ``spread`` files (``spread_over_buckets``).
     """
-    bucket = F.pmod(F.hash(F.col(by)), F.lit(buckets))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     (
-        df.repartition(buckets * spread, bucket * spread + salt)
+        spread_over_buckets(df, buckets, by, spread)
         .write.mode("errorifexists")
         .bucketBy(buckets, by)
         .sortBy(sort_by)
