@@ -18,6 +18,8 @@ from orderlake.sources.tables import read_table
 ORDERS, MISSED = 4, 1e-7
 CHUNK_SETS, CHUNK_NGRAMS = 1_000, 300_000
 QUERY_SLICE = 256
+# Bits of the table that tells most texts outside any group from the others: 8 MB.
+TABLE_BITS = 1 << 26
 
 
 def prefix_tree_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -93,6 +95,21 @@ class Bands:
         return mixed(bands.sum(1, dtype=np.uint64) + np.arange(self.count, dtype=np.uint64))
 
 
+def _likely(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose ``doc_id`` isn't among ``chosen``.
+
+    The chosen ids set bits of a table of fixed size, which all tasks get. So the
+    other texts need not be shuffled to find out that nothing joins them. The
+    more ids are chosen, the more others pass, too.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(TABLE_BITS)) + 1
+    at = F.bitmap_bit_position(bit)
+    table = chosen.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(at).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(table), F.bitmap_bucket_number(bit) == F.col("bucket"))
+    return found.where(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).select(docs.columns)
+
+
 def _dealt(members: DataFrame, by: str) -> DataFrame:
     """Number of bounded chunks that each ``by`` needs, as ``chunks``."""
     most = F.greatest(F.sum("size") / CHUNK_NGRAMS, F.count("*") / CHUNK_SETS)
@@ -139,8 +156,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: st
 
     def with_sets(chosen: DataFrame) -> DataFrame:
         """``chosen`` members with their n-grams, taken anew from the texts."""
-        cells = chosen.groupBy(F.col("class").alias("doc_id"), "one").agg(F.flatten(F.collect_list("cell")).alias("cell"))
-        texts = docs.join(cells.hint("merge"), "doc_id").select("doc_id", "text", "one", "cell")
+        cells = stored(chosen.groupBy(F.col("class").alias("doc_id"), "one").agg(F.flatten(F.collect_list("cell")).alias("cell")))
+        texts = _likely(docs, cells).join(cells.hint("merge"), "doc_id").select("doc_id", "text", "one", "cell")
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             shingle = Shingler(words)
