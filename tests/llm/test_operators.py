@@ -6,6 +6,7 @@ import base64
 import hashlib
 import io
 import random
+import re
 import zipfile
 
 import numpy as np
@@ -215,6 +216,30 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert same.count() == same.select("surrogate").distinct().count() == 300
 
 
+def test_names_are_replaced_as_wholes_and_alone(spark):
+    # All names here are made up for the test.
+    texts = ["Mrs. Smith-Jones met Mr O'Neil.", "Mr. John Stone and Mr. Stone; Mrs. Stone's", "Frau Weber called. Weber was late.", "Dr. Anna Lee, Frau Dr. Lee", "Weber and Lee stay here 1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("names", F.lit("clash"))
+    found = [r["text"] for r in surrogates.replace_entities(docs, "k").orderBy("doc_id").collect()]
+    for text, names in zip(found, ["Smith Jones Neil", "John Stone", "Weber", "Anna Lee"], strict=False):
+        assert not any(name in text for name in names.split())
+    assert re.fullmatch(r"Mrs\. \w+a-\w+a met Mr \w+\.", found[0])
+    man, woman = re.fullmatch(r"Mr\. \w+ (\w+) and Mr\. \1; Mrs\. (\w+)'s", found[1]).groups()
+    assert woman == man + "a"
+    assert re.fullmatch(r"Frau (\w+a) called\. \1 was late\.", found[2])
+    assert re.fullmatch(r"Dr\. \w+ (\w+), Frau Dr\. \1a", found[3]) and found[4] == texts[4]
+
+
+def test_very_long_values_are_replaced(spark):
+    # All personal data and secrets here are made up for the test.
+    long = ["x@" + "a." * 20_000 + "org", "ab12" * 5_000, "word " * 50_000 + "me@mail.test.org"]
+    docs = spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")
+    found = surrogates.replace_entities(docs, "k").orderBy("doc_id").collect()
+    assert [r["replaced"] for r in found] == [1, 1, 1] and not any(r["text"] in long for r in found)
+    assert found[2]["text"].startswith("word " * 50_000) and "a.a" not in found[0]["text"]
+    assert surrogates.replace_entities(docs.limit(0), "k").count() == 0
+
+
 def test_secrets_are_found_in_any_case_and_quotes(spark):
     # All secrets here are made up for the test.
     secrets = ["9233A8EC" * 5, "hunter-zwei", "s3cretvalue", "correct horse battery", "ABCDEFAB" * 4, "AKIA" + "QWERTYUI" * 2, "ghp_" + "abcdef" * 6]
