@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.sinks.staging import stored
@@ -12,14 +12,15 @@ from orderlake.sources.tables import read_table
 # addresses don't end one; a line break does.
 SENTENCE = r"(?s).+?(?:[.!?]+\s+|\n\s*|$)"
 RUN_SENTENCES = 2
-# Any passage of over 50 words has as many letters.
-PASSAGE_LETTERS = 51
+# A passage of over 50 words that begins and ends inside a sentence still has
+# about as many in whole ones; what is shorter is mostly a phrase or a notice.
+PASSAGE_WORDS = 30
 
 
 def remove_repeated_spans(
     docs: DataFrame,
     run: int = RUN_SENTENCES,
-    passage_letters: int = PASSAGE_LETTERS,
+    passage_words: int = PASSAGE_WORDS,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -29,8 +30,8 @@ def remove_repeated_spans(
     matched over the whole table. The first occurrence, by ``key`` and then by
     place in the text, stays. Sentences covered by any other occurrence are cut
     from ``text``, also when both lie in one document, unless all covered
-    sentences in a row together have under ``passage_letters`` characters: a
-    shared phrase or heading isn't a passage. White space around sentences
+    sentences in a row together have under ``passage_words`` words: a shared
+    phrase or heading isn't a passage. Spaces tell words apart. White space around sentences
     doesn't count. A passage that holds fewer whole sentences than a run stays.
 
     Adds ``sentences`` (their number) and ``removed`` (positions, from 0, of
@@ -43,41 +44,44 @@ def remove_repeated_spans(
     text_hash = F.xxhash64(text)
     found = F.filter(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0)), lambda s: s != "")
     bare = lambda s: F.btrim(s, F.lit(" \t\n\r\f\v"))
+    words = lambda s: F.length(s) - F.length(F.replace(s, F.lit(" "), F.lit(""))) + F.when(s == "", 0).otherwise(1)
     hashed = docs.select(
         F.col(key).alias("key"),
         text_hash.alias("text_hash"),
-        F.transform(found, lambda s: F.struct(F.xxhash64(bare(s)).alias("h"), F.length(bare(s)).alias("n"))).alias("s"),
+        F.transform(F.transform(found, bare), lambda s: F.struct(F.xxhash64(s).alias("h"), words(s).alias("n"))).alias("s"),
     ).where(F.size("s") >= run)
-    members = [F.expr(f"s[at + {i}]") for i in range(run)]
-    hashes = [m["h"] for m in members]
-    runs = (
-        hashed.select("*", F.explode(F.sequence(F.lit(0), F.size("s") - run)).alias("at"))
-        .select(
-            F.xxhash64(*hashes).alias("span"),
-            F.hash(*hashes).alias("span2"),
-            *("key", "text_hash", "at"),
-            F.array(*[m["n"] for m in members]).alias("letters"),
-        )
-    )
+
+    def one_run(at: Column) -> Column:
+        members = [F.col("s")[at + i] for i in range(run)]
+        hashes = [m["h"] for m in members]
+        fields = F.xxhash64(*hashes).alias("span"), F.hash(*hashes).alias("span2"), at.alias("at"), F.array(*[m["n"] for m in members]).alias("words")
+        return F.struct(*fields)
+
+    runs = hashed.select("key", "text_hash", F.explode(F.transform(F.sequence(F.lit(0), F.size("s") - run), one_run)).alias("r"))
+    runs = runs.select("r.span", "r.span2", "key", "text_hash", "r.at", "r.words")
     place = F.struct("key", "text_hash", "at")
     repeated = runs.groupBy("span", "span2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = stored(repeated.where("first <> last").drop("last"))
     later = runs.join(repeated, ["span", "span2"]).where(place != F.col("first"))
-    covered = later.select("key", "text_hash", "at", F.posexplode("letters").alias("i", "letters"))
-    covered = covered.select("key", "text_hash", (F.col("at") + F.col("i")).alias("at"), "letters").distinct()
-    in_text = Window.partitionBy("key", "text_hash")
-    passages = covered.withColumn("passage", F.col("at") - F.row_number().over(in_text.orderBy("at")))
-    total = F.sum("letters").over(Window.partitionBy("key", "text_hash", "passage"))
-    long = passages.withColumn("total", total).where(F.col("total") >= passage_letters)
-    removed = stored(long.groupBy("key", "text_hash").agg(F.array_sort(F.collect_list("at")).alias("removed")))
+    covered = later.select("key", "text_hash", "at", F.posexplode("words").alias("i", "words"))
+    covered = covered.select("key", "text_hash", (F.col("at") + F.col("i")).alias("at"), "words").distinct()
+    in_text = Window.partitionBy("key", "text_hash").orderBy("at")
+    stretches = covered.withColumn("passage", F.col("at") - F.row_number().over(in_text)).groupBy("key", "text_hash", "passage")
+    stretches = stretches.agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("words").alias("words"))
+    long = stretches.where(F.col("words") >= passage_words).groupBy("key", "text_hash")
+    removed = stored(long.agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed")))
 
     same = F.col(f"d.{key}").eqNullSafe(F.col("r.key")) & (F.xxhash64(F.col(f"d.{text}")) == F.col("r.text_hash"))
-    none = F.array().cast("array<int>")
-    joined = docs.alias("d").join(removed.alias("r").hint("merge"), same, "left").select("d.*", F.coalesce("r.removed", none).alias("removed"))
-    kept = F.filter(found, lambda s, i: ~F.array_contains("removed", i))
-    cut = F.when(F.size("removed") > 0, F.array_join(kept, "")).otherwise(F.col(text))
+    joined = docs.alias("d").join(removed.alias("r").hint("merge"), same, "left").select("d.*", "r.removed")
+
+    # What lies between the passages, each sentence touched once.
+    edges = F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last")), F.struct(F.size(found).alias("first"), F.lit(0).alias("last"))
+    before, after = F.concat(F.array(edges[0]), "removed"), F.concat("removed", F.array(edges[1]))
+    between = F.zip_with(before, after, lambda a, b: F.array_join(F.slice(found, a["last"] + 2, b["first"] - a["last"] - 1), ""))
+    cut = F.when(F.col("removed").isNotNull(), F.array_join(between, "")).otherwise(F.col(text))
+    positions = F.flatten(F.transform("removed", lambda r: F.sequence(r["first"], r["last"])))
     columns = [cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, F.size(found).alias("sentences"), "removed")
+    return joined.select(*columns, F.size(found).alias("sentences"), F.coalesce(positions, F.array().cast("array<int>")).alias("removed"))
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

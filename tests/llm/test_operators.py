@@ -137,6 +137,17 @@ def test_repeated_passage_of_short_lines_stays_once(spark):
     assert found == [texts[0], "Second here.\nIts end.", "Third text.\nLast words.", *texts[3:]]
 
 
+def test_only_long_shared_stretches_go(spark):
+    notice = "All rights are reserved. Ask before you copy. "
+    passage = "".join(f"Sentence number {i} has six words. " for i in range(9))
+    texts = [f"{notice}One. {passage}", f"{notice}Two.", f"{passage}Three. {passage}Four.", "x. " * 60_000 + passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = spans.remove_repeated_spans(docs).orderBy("doc_id").collect()
+    assert [r["text"] for r in found[:3]] == [texts[0], texts[1], "Three. Four."]
+    assert found[2]["removed"] == [*range(9), *range(10, 19)] and found[3]["text"] == "x. " and found[3]["sentences"] == 60_009
+    assert spans.remove_repeated_spans(docs.limit(0)).count() == 0
+
+
 def test_zip_members_are_found_and_read_by_range():
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as z, z.open("a", "w", force_zip64=True) as member:
