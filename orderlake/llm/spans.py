@@ -44,21 +44,18 @@ def remove_repeated_spans(
     text_hash = F.xxhash64(text)
     found = F.filter(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0)), lambda s: s != "")
     bare = lambda s: F.btrim(s, F.lit(" \t\n\r\f\v"))
-    words = lambda s: F.length(s) - F.length(F.replace(s, F.lit(" "), F.lit(""))) + F.when(s == "", 0).otherwise(1)
+    words = lambda s: F.length(s) - F.length(F.replace(s, F.lit(" "), F.lit(""))) + 1
     hashed = docs.select(
         F.col(key).alias("key"),
         text_hash.alias("text_hash"),
-        F.transform(F.transform(found, bare), lambda s: F.struct(F.xxhash64(s).alias("h"), words(s).alias("n"))).alias("s"),
+        F.transform(found, lambda s: F.struct(F.xxhash64(bare(s)).alias("h"), words(bare(s)).alias("n"))).alias("s"),
     ).where(F.size("s") >= run)
 
-    def one_run(at: Column) -> Column:
-        members = [F.col("s")[at + i] for i in range(run)]
-        hashes = [m["h"] for m in members]
-        fields = F.xxhash64(*hashes).alias("span"), F.hash(*hashes).alias("span2"), at.alias("at"), F.array(*[m["n"] for m in members]).alias("words")
-        return F.struct(*fields)
-
-    runs = hashed.select("key", "text_hash", F.explode(F.transform(F.sequence(F.lit(0), F.size("s") - run), one_run)).alias("r"))
-    runs = runs.select("r.span", "r.span2", "key", "text_hash", "r.at", "r.words")
+    members = [F.expr(f"s[at + {i}]") for i in range(run)]
+    hashes = [m["h"] for m in members]
+    runs = hashed.select("*", F.explode(F.sequence(F.lit(0), F.size("s") - run)).alias("at")).select(
+        F.xxhash64(*hashes).alias("span"), F.hash(*hashes).alias("span2"), "key", "text_hash", "at", F.array(*[m["n"] for m in members]).alias("words")
+    )
     place = F.struct("key", "text_hash", "at")
     repeated = runs.groupBy("span", "span2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = stored(repeated.where("first <> last").drop("last"))
@@ -74,11 +71,16 @@ def remove_repeated_spans(
     same = F.col(f"d.{key}").eqNullSafe(F.col("r.key")) & (F.xxhash64(F.col(f"d.{text}")) == F.col("r.text_hash"))
     joined = docs.alias("d").join(removed.alias("r").hint("merge"), same, "left").select("d.*", "r.removed")
 
-    # What lies between the passages, each sentence touched once.
-    edges = F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last")), F.struct(F.size(found).alias("first"), F.lit(0).alias("last"))
-    before, after = F.concat(F.array(edges[0]), "removed"), F.concat("removed", F.array(edges[1]))
-    between = F.zip_with(before, after, lambda a, b: F.array_join(F.slice(found, a["last"] + 2, b["first"] - a["last"] - 1), ""))
-    cut = F.when(F.col("removed").isNotNull(), F.array_join(between, "")).otherwise(F.col(text))
+    # What lies between the passages, each sentence touched once. Spark would
+    # split the text anew for every passage if the sentences weren't bound here.
+    start, end = F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last")), F.struct(F.lit(2**31 - 1).alias("first"), F.lit(0).alias("last"))
+    before, after = F.concat(F.array(start), "removed"), F.concat("removed", F.array(end))
+
+    def without_passages(sentences: Column) -> Column:
+        between = lambda a, b: F.array_join(F.slice(sentences, a["last"] + 2, b["first"] - a["last"] - 1), "")
+        return F.array_join(F.zip_with(before, after, between), "")
+
+    cut = F.when(F.col("removed").isNotNull(), F.transform(F.array(found), without_passages)[0]).otherwise(F.col(text))
     positions = F.flatten(F.transform("removed", lambda r: F.sequence(r["first"], r["last"])))
     columns = [cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
     return joined.select(*columns, F.size(found).alias("sentences"), F.coalesce(positions, F.array().cast("array<int>")).alias("removed"))

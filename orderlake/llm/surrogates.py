@@ -229,12 +229,12 @@ def replace_entities(docs: DataFrame, key: str, doc_id: str = "doc_id", text: st
     # Names without their form of address, replaced in what lies between the values.
     alone = F.concat(F.lit(r"(?U)(?<![\w-])(?:"), F.array_join(F.array_distinct("replaced.names.core"), "|"), F.lit(r")(?![\w-])"))
 
-    def without_names(between: Column) -> Column:
-        found = F.regexp_extract_all(between, alone, F.lit(0))
-        return woven(F.split(between, alone, -1), F.transform(found, lambda w: F.filter("replaced.names", lambda n: n["core"] == w)[0]["new"]))
+    def without_names(between: Column, names: Column) -> Column:
+        found = F.regexp_extract_all(between, names, F.lit(0))
+        return woven(F.split(between, names, -1), F.transform(found, lambda w: F.filter("replaced.names", lambda n: n["core"] == w)[0]["new"]))
 
     between = F.split(text, ENTITY, -1)
-    between = F.when(F.size("replaced.names") > 0, F.transform(between, without_names)).otherwise(between)
+    between = F.when(F.size("replaced.names") > 0, F.transform(F.array(alone), lambda names: F.transform(between, lambda b: without_names(b, names)))[0]).otherwise(between)
     cut = F.when(F.col("replaced").isNotNull(), woven(between, F.col("replaced.new"))).otherwise(F.col(text))
     columns = [cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
     changed = joined.select(*columns, F.coalesce(F.size("replaced.new"), F.lit(0)).alias("replaced"))
