@@ -52,8 +52,8 @@ def keep_positive_amounts(df: DataFrame, column: str = "sales_amount") -> DataFr
     return df.filter(as_double(column) > 0)
 
 
-def dedupe_orders(df: DataFrame, key: str = "order_id", order_by: Sequence[str] | None = None) -> DataFrame:
-    """Keep one line per order id: the least by ``order_by``.
+def dedupe_orders(df: DataFrame, key: str | Sequence[str] = "order_id", order_by: Sequence[str] | None = None) -> DataFrame:
+    """Keep one line per order id (or per value of several columns): the least by ``order_by``.
 
     By default lines are ordered by ``source_file`` and then by the raw
     columns in header order, each as text ascending with nulls last, so the
@@ -62,7 +62,7 @@ def dedupe_orders(df: DataFrame, key: str = "order_id", order_by: Sequence[str]
     row per task, not one task.
     """
     order = list(order_by) if order_by is not None else ["source_file"] + [c for c in RAW_COLUMNS if c in df.columns]
-    return first_per_key(df, [key], order)
+    return first_per_key(df, [key] if isinstance(key, str) else key, order)
 
 
 def parse_order_dates(df: DataFrame, column: str = "order_date", target: str | None = None) -> DataFrame:
@@ -101,20 +101,21 @@ def add_revenue(df: DataFrame, amount: str = "sales_amount", quantity: str = "qu
     return df.withColumn("revenue", F.col(amount) * F.col(quantity))
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """Null ids dropped, then non-positive amounts, then one line per id."""
-    return dedupe_orders(keep_positive_amounts(drop_null_order_ids(raw)))
+def clean_orders(raw: DataFrame, key: str | Sequence[str] = "order_id") -> DataFrame:
+    """Null ids dropped, then non-positive amounts, then one line per ``key``."""
+    return dedupe_orders(keep_positive_amounts(drop_null_order_ids(raw)), key)
 
 
-def transform_sales(raw: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
+def transform_sales(raw: DataFrame, at: _dt.datetime | None = None, key: str | Sequence[str] = "order_id") -> DataFrame:
     """Raw lines to the processed batch: ten text columns in, typed out.
 
     Cleans and deduplicates, parses dates, types the measures, stamps the
     processing time and adds the calendar parts and revenue (as a double).
     Rows with bad dates or quantities stay; the load's constraint checks set
-    them aside.
+    them aside. With ``source_file`` and ``order_id`` as ``key``, each file is
+    deduplicated by itself.
     """
-    out = clean_orders(raw)
+    out = clean_orders(raw, key)
     out = parse_order_dates(out)
     out = cast_measures(out)
     out = stamp_processed(out, at)
