@@ -73,7 +73,9 @@ def reprocess_changed_files(
 
     changed = changed_files(arrivals)
     lines = raw.join(changed, "source_file", "left_semi")
-    ids = loaded.join(changed, "source_file", "left_semi").select("order_id").distinct()
+    # Every later step needs these ids, and ``loaded`` may be a deduplication of all raw lines: it runs once.
+    write_parquet(loaded.join(changed, "source_file", "left_semi").select("order_id").distinct(), f"{work}/ids")
+    ids = spark.read.parquet(f"{work}/ids")
     fact = spark.table(table)
 
     write_parquet(fact.join(ids, "order_id", "left_semi"), f"{work}/removed")

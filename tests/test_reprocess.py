@@ -105,3 +105,27 @@ def test_other_orders_stay(spark, scratch_dir):
     ]
     after = sorted((r["order_id"], r["customer_id"]) for r in spark.table("fact_others_stay").collect())
     assert after == [("A1", "C1"), ("A3", "C1"), ("B1", "C0"), ("N1", "C0")]
+
+
+def test_earlier_loads_are_read_once(spark, sf0001, scratch_dir):
+    fact = read_table(spark, sf0001, "order_fact")
+    fact.write.partitionBy("year", "month").parquet(f"{scratch_dir}/fact")
+    spark.sql(f"CREATE TABLE fact_read_once_test USING parquet LOCATION '{scratch_dir}/fact'")
+    spark.sql("ALTER TABLE fact_read_once_test RECOVER PARTITIONS")
+    # Made up for the test: one file, written twice, that sent two of the stored orders.
+    written = [dt.datetime(2024, 5, day, tzinfo=dt.timezone.utc) for day in (1, 2)]
+    rows = [(i, "b", "raw/a.csv", 1, at, at, "ObjectCreated:Put") for i, at in enumerate(written)]
+    arrivals = spark.createDataFrame(rows, read_table(spark, sf0001, "file_arrivals").schema)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(order_id):
+        seen.add(1)
+        return order_id
+
+    sent = fact.select("order_id").distinct().orderBy("order_id").limit(2).collect()
+    loaded = spark.createDataFrame([(r[0], "raw/a.csv") for r in sent], "order_id string, source_file string")
+    loaded = loaded.withColumn("order_id", F.udf(counted, "string").asNondeterministic()("order_id"))
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    changes = reprocess.reprocess_changed_files(spark, arrivals, raw, loaded, "fact_read_once_test", f"{scratch_dir}/work", at=AT)
+    assert {r["order_id"] for r in changes.collect()} == {r[0] for r in sent}
+    assert seen.value == 2
