@@ -11,11 +11,12 @@ from orderlake.jobs import columns, logical_run_time
 from orderlake.jobs.cleaning import PROCESSED_CTE
 from orderlake.operators import cleaning, constraints as ops
 from orderlake.schema import TEXT_WIDTHS
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import in_small_splits, read_table
 
 
 def _processed(spark: SparkSession, tables: str, at: _dt.datetime | None = None) -> DataFrame:
-    return cleaning.transform_sales(read_table(spark, tables, "raw_sales_rows"), at or logical_run_time())
+    raw = in_small_splits(read_table(spark, tables, "raw_sales_rows"))
+    return cleaning.transform_sales(raw, at or logical_run_time())
 
 
 def conform_to_fact(spark: SparkSession, tables: str) -> DataFrame:
